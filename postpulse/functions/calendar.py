@@ -40,7 +40,7 @@ def hour_start(epoch_ms: Column) -> Column:
 
 def epoch_hour_of_day(year: Column, month: Column, day: Column, hour: Column) -> Column:
     """Whole hours since the epoch of a UTC calendar hour; null for an invalid date."""
-    date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), F.lit("yyyy-MM-dd"))
+    date = F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
     return F.unix_date(date).cast("long") * 24 + hour
 
 

@@ -37,10 +37,12 @@ def english_posts(raw: DataFrame, lang: str = "en") -> DataFrame:
     return raw.where(F.col("lang") == F.lit(lang))
 
 
-def clean_posts(raw: DataFrame, lang: str = "en") -> DataFrame:
+def clean_posts(raw: DataFrame, lang: str = "en", keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean posts: author fields lifted out of ``user``, creation time typed,
-    text and tags resolved. Repeated rows stay repeated."""
+    text and tags resolved. Repeated rows stay repeated. ``keep`` names extra
+    columns carried in front."""
     return english_posts(raw, lang).select(
+        *keep,
         F.col("id"),
         F.col("user.id").alias("uid"),
         F.col("user.followers_count").alias("user_followers"),
