@@ -26,4 +26,10 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str]
     recompute the chain that produced it."""
     path = run_folder(spark, name)
     write_parquet(df, path, partition_by)
-    return spark.read.parquet(path)
+    return read_stored(spark, path, df)
+
+
+def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a stored table with the schema and column order of ``like``, so an
+    empty table (a folder without data files) still reads as zero rows."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)

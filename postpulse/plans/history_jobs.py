@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import dedupe as D
 from postpulse.operators import posts as P
 from postpulse.operators import scoring as S
-from postpulse.plans.common import Tables, store
+from postpulse.plans.common import Tables, read_stored, store
 from postpulse.schemas import SCORED_COLUMNS
 from postpulse.sources.sinks import write_parquet
 from postpulse.storage import ensure_checkpoint_dir, run_folder
@@ -43,16 +43,16 @@ def merge_into(spark: SparkSession, store_path: str, update: DataFrame, key: str
     """
     keyed = update.withColumn("id_bucket", id_bucket(key))
     try:
-        stored = spark.read.parquet(store_path)
+        stored = read_stored(spark, store_path, keyed)
     except AnalysisException:
         write_parquet(D.merge_by_id(keyed.limit(0), keyed), store_path, ["id_bucket"])
-        return spark.read.parquet(store_path)
+        return read_stored(spark, store_path, keyed)
     touched = keyed.select("id_bucket").distinct()
     current = stored.join(touched, "id_bucket", "left_semi")
     merged = D.merge_by_id(current.select(*keyed.columns), keyed)
     ensure_checkpoint_dir(spark)
     write_parquet(merged.checkpoint(), store_path, ["id_bucket"], dynamic=True)
-    return spark.read.parquet(store_path)
+    return read_stored(spark, store_path, keyed)
 
 
 def merge_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

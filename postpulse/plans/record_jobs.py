@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.calendar import MONTH_NAMES, utc_month
 from postpulse.operators import records as RC
 from postpulse.operators import scoring as S
-from postpulse.plans.common import Tables, store
+from postpulse.plans.common import Tables, read_stored, store
 from postpulse.schemas import SCORED_COLUMNS
 from postpulse.sources.sinks import write_parquet
 from postpulse.storage import run_folder
@@ -60,7 +60,7 @@ def score_month_into(spark: SparkSession, lines: DataFrame, lexicon: DataFrame,
     scored = _scored_from_lines(month_files(lines, month_name), lexicon) \
         .withColumn("month_name", F.lit(month_name))
     write_parquet(scored, store_path, ["month_name"], dynamic=True)
-    return spark.read.parquet(store_path).where(F.col("month_name") == month_name).select(*SCORED_COLUMNS)
+    return read_stored(spark, store_path, scored).where(F.col("month_name") == month_name).select(*SCORED_COLUMNS)
 
 
 def score_month(spark: SparkSession, tables_dir: str, month_name: str = "november") -> DataFrame:
