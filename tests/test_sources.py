@@ -83,9 +83,8 @@ def test_scored_text_reader_decodes_tags(spark, tmp_path):
     assert rows[124].user_followers is None and rows[124].user_tz is None and rows[124].hashtags is None
 
 
-def test_month_partition_pruning_reaches_the_scan(spark, tmp_path):
+def test_month_partition_pruning_reaches_the_scan(spark, tmp_path, capsys):
     df = spark.createDataFrame([(1, 11), (2, 12)], "id long, month int")
     df.write.partitionBy("month").parquet(str(tmp_path / "t"))
-    plan = spark.read.parquet(str(tmp_path / "t")).where(F.col("month") == 11)._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month" in plan
+    spark.read.parquet(str(tmp_path / "t")).where(F.col("month") == 11).explain()
+    assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
