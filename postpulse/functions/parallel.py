@@ -1,0 +1,22 @@
+"""Keeping per-row work spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over the cluster's cores when it has fewer
+    partitions than cores, before CPU-heavy per-row work (tokenising, JSON
+    parsing, rule scoring).
+
+    A small file stored as one row group is read by a single task; a large input
+    already has many splits, and then nothing changes. Streaming inputs are left
+    as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

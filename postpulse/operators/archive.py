@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions.calendar import day_bucket, epoch_hour_of_day, hour_index, month_name
 from postpulse.functions.json import is_one_json_object, top_level_keys
+from postpulse.functions.parallel import spread_if_narrow
 from postpulse.operators.posts import clean_posts, created_ms
 from postpulse.schemas import CLEAN_COLUMNS
 
@@ -27,8 +28,9 @@ def _part(i: int) -> Column:
 
 
 def member_keys(lines: DataFrame) -> DataFrame:
-    """Lines of ``.bz2`` members with year, month, bucket, day and hour from the path."""
-    return lines.where(F.col("member").rlike(MEMBER_PATH)).select(
+    """Lines of ``.bz2`` members with year, month, bucket, day and hour from the path,
+    spread over the cluster for the JSON parsing that usually follows."""
+    return spread_if_narrow(lines).where(F.col("member").rlike(MEMBER_PATH)).select(
         "*",
         _part(1).cast("int").alias("year"), _part(2).cast("int").alias("month"),
         day_bucket(_part(3).cast("int")).alias("bucket"),

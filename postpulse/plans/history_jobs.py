@@ -15,12 +15,19 @@ from postpulse.sources.sinks import write_parquet
 from postpulse.storage import ensure_checkpoint_dir, run_folder
 
 # Stored tables keyed by id are split into this many hash buckets, so a merge
-# rewrites only the buckets its update touches.
+# rewrites only the buckets its update touches. Size it so a bucket stays a few
+# hundred megabytes: thousands of buckets for a table of many terabytes.
 ID_BUCKETS = 64
 
 
-def id_bucket(col: str = "id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(ID_BUCKETS)).cast("int")
+def id_bucket(col: str = "id", buckets: int = ID_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _write_buckets(df: DataFrame, path: str, dynamic: bool) -> None:
+    """Write rows clustered by bucket (one file per bucket where it fits, hot
+    buckets split by adaptive execution)."""
+    write_parquet(df.hint("rebalance", "id_bucket"), path, ["id_bucket"], dynamic=dynamic)
 
 
 def duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,13 +52,13 @@ def merge_into(spark: SparkSession, store_path: str, update: DataFrame, key: str
     try:
         stored = read_stored(spark, store_path, keyed)
     except AnalysisException:
-        write_parquet(D.merge_by_id(keyed.limit(0), keyed), store_path, ["id_bucket"])
+        _write_buckets(D.merge_by_id(keyed.limit(0), keyed), store_path, dynamic=False)
         return read_stored(spark, store_path, keyed)
     touched = keyed.select("id_bucket").distinct()
     current = stored.join(touched, "id_bucket", "left_semi")
     merged = D.merge_by_id(current.select(*keyed.columns), keyed)
     ensure_checkpoint_dir(spark)
-    write_parquet(merged.checkpoint(), store_path, ["id_bucket"], dynamic=True)
+    _write_buckets(merged.checkpoint(), store_path, dynamic=True)
     return read_stored(spark, store_path, keyed)
 
 
@@ -59,7 +66,7 @@ def merge_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newly scored raw posts upserted by id into a copy of the stored scored posts."""
     t = Tables(spark, tables_dir)
     path = run_folder(spark, "scored_by_id")
-    write_parquet(t.scored_posts.withColumn("id_bucket", id_bucket()), path, ["id_bucket"])
+    _write_buckets(t.scored_posts.withColumn("id_bucket", id_bucket()), path, dynamic=False)
     update = S.score_posts(P.clean_posts(t.raw_posts), t.lexicon)
     return merge_into(spark, path, update).select(*SCORED_COLUMNS)
 
