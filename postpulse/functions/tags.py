@@ -16,10 +16,14 @@ def lower_tags(tags: Column) -> Column:
     return F.transform(tags, lambda t: F.lower(t))
 
 
-def decode_tag_text(text: Column) -> Column:
+def decode_tag_text(text: Column, empty_as_null: bool = True) -> Column:
     """``{(a),(b)}`` to ``[a, b]``: the strings between each ``(`` and the next ``)``,
-    in order with repeats; null when there are none."""
-    return nonempty(F.regexp_extract_all(text, F.lit(r"\(([^)]*)\)"), 1))
+    in order with repeats. With ``empty_as_null`` a text without tags gives null;
+    otherwise ``{}`` gives an empty list and only an empty field gives null."""
+    tags = F.regexp_extract_all(text, F.lit(r"\(([^)]*)\)"), 1)
+    if empty_as_null:
+        return nonempty(tags)
+    return F.when(text != "", tags)
 
 
 def encode_tag_text(tags: Column) -> Column:

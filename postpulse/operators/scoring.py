@@ -115,11 +115,12 @@ DUCKDB_TOKENS = ("list_filter(string_split(regexp_replace(lower(replace({col}, '
                  "'[[:punct:][:cntrl:]]', '', 'g'), ' '), lambda t: t <> '')")
 
 
-def scored_posts_sql(clean_posts_sql: str) -> str:
+def scored_posts_sql(clean_posts_sql: str, id_digits: int | None = 18) -> str:
     """DuckDB SQL scoring the rows of ``clean_posts_sql`` like :func:`score_posts`."""
+    keep = f"WHERE CAST(id AS VARCHAR) SIMILAR TO '[0-9]{{{id_digits}}}'" if id_digits else ""
     return f"""
 WITH posts AS (SELECT row_number() OVER () AS row_key, * FROM ({clean_posts_sql})
-               WHERE CAST(id AS VARCHAR) SIMILAR TO '[0-9]{{18}}'),
+               {keep}),
 tok AS (SELECT row_key, true AS in_text, unnest({DUCKDB_TOKENS.format(col='text')}) AS token FROM posts
         UNION ALL
         SELECT row_key, false, unnest({DUCKDB_TOKENS.format(col='user_desc')}) FROM posts),

@@ -13,7 +13,7 @@ from postpulse.operators import reports as R
 from postpulse.operators import scoring as S
 from postpulse.plans.common import Tables, store
 from postpulse.schemas import CLEAN_COLUMNS, SCORED_COLUMNS
-from postpulse.sources.sinks import write_delimited
+from postpulse.sources.sinks import delimited_line, write_delimited, write_text_lines
 from postpulse.sources.text import read_features
 from postpulse.storage import run_folder
 
@@ -42,6 +42,16 @@ def score_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store(spark, _with_month(scored), "scored_posts", ["month"]).select(*SCORED_COLUMNS)
 
 
+def export_scored_posts_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored posts written as ``;``-separated text lines, the format report
+    scripts load; returns ``(id, line)`` read back from the written files."""
+    scored = Tables(spark, tables_dir).scored_posts.select(*SCORED_COLUMNS)
+    path = run_folder(spark, "scored_text")
+    write_text_lines(scored.select(delimited_line(scored, ";").alias("line")), path)
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    return lines.select(F.split("line", ";").getItem(0).try_cast("bigint").alias("id"), "line")
+
+
 def invalid_id_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean English posts whose id is not exactly 18 digits, which scoring drops."""
     clean = P.clean_posts(Tables(spark, tables_dir).raw_posts)
@@ -400,3 +410,21 @@ RAW_POSTS_HASHTAG_REPORT_SQL = HASHTAG_SENTIMENT_SQL.replace(
 
 RAW_POSTS_USER_PROFILES_SQL = USER_PROFILES_SQL.replace(
     "FROM scored_posts s", f"FROM ({SCORE_RAW_POSTS_SQL}) s")
+
+ROW_LOSS_REPORT_SQL = f"""
+WITH s AS ({S.scored_posts_sql(P.CLEAN_POSTS_FROM_RAW_SQL, id_digits=None)}),
+f AS (SELECT CAST(s.id AS VARCHAR) SIMILAR TO '[0-9]{{18}}' AS ok_id, z.region_id IS NOT NULL AS zoned,
+             r.id IS NOT NULL AS named, coalesce(len(hashtags), 0) > 0 AS tagged
+      FROM s LEFT JOIN zone_regions z ON s.user_tz = z.tz LEFT JOIN us_regions r ON r.id = z.region_id),
+c AS (SELECT (SELECT count(*) FROM raw_posts) AS raw,
+             (SELECT count(*) FROM raw_posts WHERE lang = 'en') AS english,
+             count(*) AS scored, count(*) FILTER (WHERE ok_id) AS valid_id,
+             count(*) FILTER (WHERE ok_id AND zoned) AS mapped_zone,
+             count(*) FILTER (WHERE ok_id AND zoned AND named) AS named_region,
+             count(*) FILTER (WHERE ok_id AND zoned AND named AND tagged) AS tagged FROM f)
+SELECT * FROM (VALUES (1, 'raw'), (2, 'english'), (3, 'scored'), (4, 'valid_id'), (5, 'mapped_zone'),
+                      (6, 'named_region'), (7, 'tagged')) AS v(stage_no, stage)
+CROSS JOIN LATERAL (SELECT CASE v.stage WHEN 'raw' THEN raw WHEN 'english' THEN english WHEN 'scored' THEN scored
+                               WHEN 'valid_id' THEN valid_id WHEN 'mapped_zone' THEN mapped_zone
+                               WHEN 'named_region' THEN named_region ELSE tagged END AS n_rows FROM c)
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.tags import encode_tag_text
@@ -37,6 +37,19 @@ def write_delimited(df: DataFrame, path: str, sep: str, header: bool = True) ->
      .csv(path))
 
 
-def write_scored_text(lines: DataFrame, path: str) -> None:
+def delimited_line(df: DataFrame, sep: str) -> Column:
+    """Each row as one line: columns in table order joined by ``sep``, null as an
+    empty field, integers in plain decimal, doubles with enough digits to read
+    back to the same value, arrays as ``{(a),(b)}``. Nothing is quoted or escaped."""
+    fields = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() == "array":
+            c = encode_tag_text(c)
+        fields.append(F.coalesce(c.cast("string"), F.lit("")))
+    return F.concat_ws(sep, *fields)
+
+
+def write_text_lines(lines: DataFrame, path: str) -> None:
     """Store prepared text lines (column ``line``) as plain text files."""
     lines.select("line").write.mode("overwrite").text(path)

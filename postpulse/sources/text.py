@@ -23,12 +23,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
 
 
-def _typed_text(df: DataFrame, schema, tag_column: str | None) -> DataFrame:
+def _typed_text(df: DataFrame, schema, tag_column: str | None, empty_tags_as_null: bool = True) -> DataFrame:
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
         if field.name == tag_column:
-            cols.append(decode_tag_text(c).alias(field.name))
+            cols.append(decode_tag_text(c, empty_tags_as_null).alias(field.name))
         elif field.dataType.simpleString() == "string":
             cols.append(F.when(c != "", c).alias(field.name))
         else:
@@ -54,9 +54,10 @@ def read_clean_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_scored_text(spark: SparkSession, path: str) -> DataFrame:
-    """Scored posts stored as ``;``-separated text with tags as ``{(a),(b)}``."""
+    """Scored posts stored as ``;``-separated text with tags as ``{(a),(b)}``;
+    ``{}`` reads as an empty list and an empty field as null."""
     raw = _raw_string_csv(spark, path, schemas.SCORED_POST, ";")
-    return _typed_text(raw, schemas.SCORED_POST, "hashtags")
+    return _typed_text(raw, schemas.SCORED_POST, "hashtags", empty_tags_as_null=False)
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:

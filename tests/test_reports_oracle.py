@@ -33,6 +33,7 @@ UNORDERED = [
     ("user_rating_stats", J.USER_RATING_STATS_SQL),
     ("raw_posts_hashtag_report", J.RAW_POSTS_HASHTAG_REPORT_SQL),
     ("raw_posts_user_profiles", J.RAW_POSTS_USER_PROFILES_SQL),
+    ("row_loss_report", J.ROW_LOSS_REPORT_SQL),
 ]
 
 ORDERED = [
