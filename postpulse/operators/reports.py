@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.calendar import utc_month
+from postpulse.functions.calendar import utc_date, utc_month
 from postpulse.functions.lookup import broadcast_if_bounded
 from postpulse.functions.tags import lower_tags
 
@@ -56,6 +56,17 @@ def _topic_key(tag):
     return F.lower(F.trim(tag))
 
 
+def hashtag_year_month_sentiment(scored: DataFrame, zone_regions: DataFrame, us_regions: DataFrame) -> DataFrame:
+    """The hashtag report keyed by UTC year and month, so posts of different
+    years never share a month row."""
+    placed = place_posts(scored, zone_regions, us_regions).withColumns({
+        "year": F.year(utc_date(F.col("created_ts"))), "month": utc_month(F.col("created_ts"))})
+    occ = tag_occurrences(placed, "year", "month", "region_id", "region_name", "tweet_rating")
+    return (occ.groupBy("hashtag", "year", "month", "region_id", "region_name")
+            .agg(F.avg("tweet_rating").alias("rating"), F.count("*").alias("count"))
+            .select("hashtag", "year", "month", "region_id", "region_name", "rating", "count"))
+
+
 def topic_sentiment(scored: DataFrame, zone_regions: DataFrame, us_regions: DataFrame,
                     topics: tuple[str, ...] | list[str] = DEFAULT_TOPICS) -> DataFrame:
     """Monthly sentiment per region for each topic: a tag belongs to a topic when,

@@ -82,6 +82,12 @@ def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store(spark, R.hashtag_sentiment(t.scored_posts, t.zone_regions, t.us_regions), "hashtag_report")
 
 
+def hashtag_year_month_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtag sentiment per UTC year, month and region."""
+    t = Tables(spark, tables_dir)
+    return R.hashtag_year_month_sentiment(t.scored_posts, t.zone_regions, t.us_regions)
+
+
 def topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly regional sentiment of the fixed topic list, one stored report per topic."""
     t = Tables(spark, tables_dir)
@@ -428,3 +434,12 @@ CROSS JOIN LATERAL (SELECT CASE v.stage WHEN 'raw' THEN raw WHEN 'english' THEN
                                WHEN 'valid_id' THEN valid_id WHEN 'mapped_zone' THEN mapped_zone
                                WHEN 'named_region' THEN named_region ELSE tagged END AS n_rows FROM c)
 """
+
+HASHTAG_YEAR_MONTH_SENTIMENT_SQL = f"""
+SELECT {_lower_sql('tag')} AS hashtag, year, month, region_id, region_name,
+       avg(tweet_rating) AS rating, count(*) AS count
+FROM (SELECT unnest(hashtags) AS tag, CAST(year(epoch_ms(created_ts)) AS INTEGER) AS year,
+             {_month_sql('created_ts')} AS month, region_id, region_name, tweet_rating
+      FROM {_PLACED_SQL})
+GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.functions.fields import field_at
 from postpulse.functions.tags import decode_tag_text
 
 
@@ -23,6 +24,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")))
 
 
+def read_fields(spark: SparkSession, path: str, sep: str, positions: dict[str, int],
+                line_filter: str | None = None) -> DataFrame:
+    """Fields picked by position from every line of the text files at ``path``.
+
+    ``positions`` maps an output name to a one-based position, negative counting
+    from the end; a missing position gives null. ``line_filter`` is an optional
+    regular expression a line must match to be kept.
+    """
+    lines = read_lines(spark, path)
+    if line_filter:
+        lines = lines.where(F.col("line").rlike(line_filter))
+    return lines.select("file", *[field_at(F.col("line"), sep, i).alias(name) for name, i in positions.items()])
+
+
 def _typed_text(df: DataFrame, schema, tag_column: str | None, empty_tags_as_null: bool = True) -> DataFrame:
     cols = []
     for field in schema.fields:

@@ -18,6 +18,7 @@ UNORDERED = [
     ("unmatchable_lexicon_entries", J.UNMATCHABLE_LEXICON_ENTRIES_SQL),
     ("hashtag_sentiment", J.HASHTAG_SENTIMENT_SQL),
     ("topic_sentiment", J.TOPIC_SENTIMENT_SQL),
+    ("hashtag_year_month_sentiment", J.HASHTAG_YEAR_MONTH_SENTIMENT_SQL),
     ("timezone_counts", J.TIMEZONE_COUNTS_SQL),
     ("user_profiles", J.USER_PROFILES_SQL),
     ("unmapped_timezones", J.UNMAPPED_TIMEZONES_SQL),

@@ -104,3 +104,12 @@ def test_month_partition_pruning_reaches_the_scan(spark, tmp_path, capsys):
     df.write.partitionBy("month").parquet(str(tmp_path / "t"))
     spark.read.parquet(str(tmp_path / "t")).where(F.col("month") == 11).explain()
     assert "PartitionFilters: [isnotnull(month" in capsys.readouterr().out
+
+
+def test_read_fields_by_position(spark, tmp_path):
+    path = tmp_path / "lines.txt"
+    # Made-up delimited lines.
+    path.write_text("123456789012345678\x0b7\x0bhello\x0b{(a)}\nshort\nno id here\x0bx\n")
+    rows = text.read_fields(spark, str(path), "\x0b", {"id": 1, "uid": 2, "text": -2, "tags": -1},
+                            line_filter=r"^[0-9]{18}").collect()
+    assert [(r.id, r.uid, r.text, r.tags) for r in rows] == [("123456789012345678", "7", "hello", "{(a)}")]
