@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ARCHIVE_LINES = "archive STRING, member STRING, line_no INT, line STRING"
 NUMBERED_LINES = "file STRING, line_no BIGINT, line STRING"
