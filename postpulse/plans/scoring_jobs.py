@@ -234,7 +234,7 @@ def _stage_rows(counts: DataFrame, stages: list[str], first_no: int) -> DataFram
         for i, s in enumerate(stages)])))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating
 # what each job returns. Lower-casing rewrites U+0130 first, because DuckDB maps
 # it to a plain 'i' while Spark, like Python, gives 'i' + U+0307.
 

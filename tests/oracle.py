@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark result with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def assert_same(spark_df, sql: str, tables_dir: str, ordered: bool = False, plac
     """Spark rows equal the SQL rows as multisets (or as sequences with ``ordered``)."""
     got = normalise([tuple(r) for r in spark_df.collect()], places)
     want = normalise(duck(tables_dir).sql(sql).fetchall(), places)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL gives {len(want)}"
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for g, w in zip(got, want):

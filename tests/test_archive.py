@@ -1,4 +1,4 @@
-"""Archive-line jobs against reference SQL, plus line classes on made-up lines."""
+"""Archive-line jobs against expected-result SQL, plus line classes on made-up lines."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def tables_dir(request, data_root):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_matches_reference_sql(spark, tables_dir, name):
+def test_matches_expected_sql(spark, tables_dir, name):
     assert_same(getattr(J, name)(spark, tables_dir), getattr(J, name.upper() + "_SQL"), tables_dir)
 
 

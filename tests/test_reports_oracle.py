@@ -1,4 +1,4 @@
-"""Scoring and report jobs against reference SQL, on the regular and the odd tables."""
+"""Scoring and report jobs against expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -51,12 +51,12 @@ def tables_dir(request, data_root):
 
 
 @pytest.mark.parametrize("name,sql", UNORDERED, ids=[n for n, _ in UNORDERED])
-def test_matches_reference_sql(spark, tables_dir, name, sql):
+def test_matches_expected_sql(spark, tables_dir, name, sql):
     assert_same(getattr(J, name)(spark, tables_dir), sql, tables_dir)
 
 
 @pytest.mark.parametrize("name,sql", ORDERED, ids=[n for n, _ in ORDERED])
-def test_matches_reference_sql_in_order(spark, tables_dir, name, sql):
+def test_matches_expected_sql_in_order(spark, tables_dir, name, sql):
     assert_same(getattr(J, name)(spark, tables_dir), sql, tables_dir, ordered=True)
 
 
