@@ -71,9 +71,26 @@ def merge_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_into(spark, path, update).select(*SCORED_COLUMNS)
 
 
+def snapshot_into(spark: SparkSession, store_path: str, raw_batch: DataFrame) -> DataFrame:
+    """Upsert the author snapshot of a batch of raw posts into the snapshot table
+    at ``store_path`` (created when missing) and return the authors with a timed
+    post. The stored table also keeps authors seen only without a time, so later
+    batches add to their post counts; it is checkpointed before the rewrite."""
+    batch = D.latest_user_snapshot(raw_batch, timed_only=False)
+    try:
+        current = read_stored(spark, store_path, batch)
+        ensure_checkpoint_dir(spark)
+        merged = D.upsert_snapshot(current, batch).checkpoint()
+    except AnalysisException:
+        merged = batch
+    write_parquet(merged, store_path)
+    return read_stored(spark, store_path, batch).where(F.col("last_ts").isNotNull())
+
+
 def latest_user_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current author profile from each author's latest raw post, stored."""
-    return store(spark, D.latest_user_snapshot(Tables(spark, tables_dir).raw_posts), "user_snapshot")
+    """Current author profile from each author's latest raw post, upserted by uid
+    into a snapshot table."""
+    return snapshot_into(spark, run_folder(spark, "user_snapshot"), Tables(spark, tables_dir).raw_posts)
 
 
 _RAW_COLS = "lang, timestamp_ms, truncated, text, entities, extended_tweet, \"user\""

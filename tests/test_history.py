@@ -87,3 +87,14 @@ def test_snapshot_upsert_of_two_batches_equals_one_pass(spark, tables_dir):
     key = ["uid", "last_ts", "n_posts"]
     assert both.select(*key).exceptAll(whole.select(*key)).count() == 0
     assert whole.select(*key).exceptAll(both.select(*key)).count() == 0
+
+
+def test_snapshot_table_upsert_by_batches(spark, tables_dir, tmp_path):
+    raw = _raw(spark, tables_dir).withColumn("half", F.pmod(F.xxhash64("id", "text"), F.lit(2)))
+    path = str(tmp_path / "snapshot")
+    J.snapshot_into(spark, path, raw.where("half = 0").drop("half"))
+    both = J.snapshot_into(spark, path, raw.where("half = 1").drop("half"))
+    whole = D.latest_user_snapshot(raw.drop("half"))
+    key = ["uid", "last_ts", "n_posts"]
+    assert both.select(*key).exceptAll(whole.select(*key)).count() == 0
+    assert whole.select(*key).exceptAll(both.select(*key)).count() == 0

@@ -113,3 +113,15 @@ def test_read_fields_by_position(spark, tmp_path):
     rows = text.read_fields(spark, str(path), "\x0b", {"id": 1, "uid": 2, "text": -2, "tags": -1},
                             line_filter=r"^[0-9]{18}").collect()
     assert [(r.id, r.uid, r.text, r.tags) for r in rows] == [("123456789012345678", "7", "hello", "{(a)}")]
+
+
+def test_read_posts_json_keeps_every_stream(spark, tmp_path):
+    from postpulse.operators import posts as P
+    # Made-up posts: one broken line, one without a language, two bzip2 streams.
+    first = b'{"id": 1, "lang": "en", "text": "a", "truncated": false, "user": {"id": 9}}\n{"id": 2, "lang"\n'
+    second = b'{"id": 3, "text": "no lang"}\n{"id": 4, "lang": "en", "text": "b", "truncated": true}\n'
+    (tmp_path / "posts.json.bz2").write_bytes(bz2.compress(first) + bz2.compress(second))
+    raw = text.read_posts_json(spark, str(tmp_path / "posts.json.bz2"))
+    assert sorted(r.id for r in raw.where("id is not null").collect()) == [1, 3, 4]
+    clean = {r.id: (r.text, r.uid) for r in P.clean_posts(raw).collect()}
+    assert clean == {1: ("a", 9), 4: (None, None)}
