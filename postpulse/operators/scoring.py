@@ -36,23 +36,23 @@ def with_row_key() -> F.Column:
     return F.monotonically_increasing_id().alias("row_key")
 
 
-def _labelled_tokens() -> F.Column:
-    def label(col, in_text):
-        return F.transform(F.coalesce(word_tokens(F.col(col)), F.array().cast(T.ArrayType(T.StringType()))),
-                           lambda t: F.struct(F.lit(in_text).alias("in_text"), t.alias("token")))
-    return F.concat(label("text", True), label("user_desc", False))
-
-
 def match_tokens(posts: DataFrame, lexicon: DataFrame, carried: list[str],
                  max_lookup_rows: int | None = None) -> DataFrame:
     """One row per lexicon match of a text or bio token: ``row_key``, the carried
     columns, ``in_text`` and ``rating``. ``row_key`` tells post rows apart."""
     words = lexicon.select(F.col("word").alias("token"), "rating")
     words = broadcast_if_bounded(words, max_lookup_rows) if max_lookup_rows else broadcast_if_bounded(words)
+    empty = F.array().cast(T.ArrayType(T.StringType()))
+    text = F.coalesce(word_tokens(F.col("text")), empty)
+    bio = F.coalesce(word_tokens(F.col("user_desc")), empty)
     keyed = spread_if_narrow(posts.select(*carried, "text", "user_desc")) \
-        .select(with_row_key(), *carried, "text", "user_desc")
-    exploded = keyed.select("row_key", *carried, F.inline(_labelled_tokens()))
-    return exploded.join(words, "token")
+        .select(with_row_key(), *carried, text.alias("text_tokens"), bio.alias("bio_tokens"))
+    # Text tokens come first in the concatenation, so a token's position tells
+    # which field it came from; no per-element lambda is needed.
+    exploded = keyed.select("row_key", *carried, F.size("text_tokens").alias("n_text"),
+                            F.posexplode(F.concat("text_tokens", "bio_tokens")).alias("pos", "token"))
+    labelled = exploded.select("row_key", *carried, (F.col("pos") < F.col("n_text")).alias("in_text"), "token")
+    return labelled.join(words, "token")
 
 
 def score_posts(posts: DataFrame, lexicon: DataFrame, id_digits: int | None = 18,
