@@ -77,24 +77,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("post", post).withColumn("class", line_class(F.col("line"), F.col("post.lang")))
 
 
-def clean_posts_from_lines(lines: DataFrame) -> DataFrame:
+def clean_posts_from_lines(lines: DataFrame, single_copies: bool = False) -> DataFrame:
     """Clean English posts from archive lines of ``.bz2`` members, each (member,
     line_no) once. Non-English, notice and broken lines are dropped before the
-    copies are reduced, so only clean posts are shuffled."""
+    copies are reduced, so only clean posts are shuffled. ``single_copies``
+    declares that ``lines`` already holds one copy per line (an hourly store),
+    which skips that shuffle."""
     parsed = parse_lines(member_keys(lines)).where(F.col("class") == "english")
+    if single_copies:
+        return clean_posts(parsed.select("post.*"))
     keys = ("archive", "member", "line_no")
     clean = clean_posts(parsed.select(*keys, "post.*"), keep=keys)
     packed = clean.select(*keys, F.struct(*CLEAN_COLUMNS).alias("c"))
     return one_copy(packed, "c").select("c.*")
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
+def quarantine_lines(lines: DataFrame, single_copies: bool = False) -> DataFrame:
     """Lines of ``.bz2`` members that cannot become clean posts, with the reason
-    ('broken', 'notice', 'no_lang', 'not_english'), one row per (member, line_no)."""
+    ('broken', 'notice', 'no_lang', 'not_english'), one row per (member, line_no).
+    ``single_copies`` declares one copy per line already, skipping that shuffle."""
     parsed = parse_lines(member_keys(lines)).where(F.col("class") != "english")
     reason = F.when(F.col("class") == "other_lang", "not_english").otherwise(F.col("class"))
     bad = parsed.select("archive", "member", "line_no", reason.alias("reason"), "line")
-    return one_copy(bad, "reason", "line").select(
+    if not single_copies:
+        bad = one_copy(bad, "reason", "line")
+    return bad.select(
         F.col("archive"), "member", F.col("line_no").cast("int").alias("line_no"), "reason", "line")
 
 
