@@ -140,3 +140,20 @@ def test_lookups_are_broadcast_and_no_python(spark, frames, capsys):
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_lookup_beyond_the_size_bound_is_joined_by_shuffle(spark, data_root, capsys):
+    import os
+    tables_dir = os.path.join(data_root, "sf0.01")
+    raw = spark.read.parquet(os.path.join(tables_dir, "raw_posts.parquet"))
+    lexicon = spark.read.parquet(os.path.join(tables_dir, "lexicon.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = S.score_posts(P.clean_posts(raw), lexicon, max_lookup_rows=10)
+        shuffled.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        broadcast = S.score_posts(P.clean_posts(raw), lexicon)
+        assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
