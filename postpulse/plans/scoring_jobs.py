@@ -180,6 +180,11 @@ def user_region_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.user_region_conflicts(t.scored_posts, t.zone_regions)
 
 
+def author_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's three most used hashtags and the share of their posts carrying each."""
+    return U.author_top_hashtags(Tables(spark, tables_dir).scored_posts)
+
+
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and sample deviation of authors' mean text rating over all profiles."""
     t = Tables(spark, tables_dir)
@@ -443,3 +448,14 @@ FROM (SELECT unnest(hashtags) AS tag, CAST(year(epoch_ms(created_ts)) AS INTEGER
       FROM {_PLACED_SQL})
 GROUP BY ALL
 """
+
+AUTHOR_TOP_HASHTAGS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS k, uid, hashtags FROM scored_posts),
+t AS (SELECT DISTINCT k, uid, {_lower_sql('tag')} AS hashtag
+      FROM (SELECT k, uid, unnest(hashtags) AS tag FROM p) WHERE tag IS NOT NULL),
+c AS (SELECT uid, hashtag, count(*) AS n_posts FROM t GROUP BY uid, hashtag),
+r AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY n_posts DESC, hashtag) AS rank FROM c),
+a AS (SELECT uid, count(*) AS n FROM scored_posts GROUP BY uid)
+SELECT r.uid, CAST(rank AS INTEGER) AS rank, hashtag, n_posts, n_posts / a.n AS share
+FROM r JOIN a USING (uid) WHERE rank <= 3
+"""

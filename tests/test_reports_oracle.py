@@ -32,6 +32,7 @@ UNORDERED = [
     ("zone_map_gaps", J.ZONE_MAP_GAPS_SQL),
     ("user_region_conflicts", J.USER_REGION_CONFLICTS_SQL),
     ("user_rating_stats", J.USER_RATING_STATS_SQL),
+    ("author_top_hashtags", J.AUTHOR_TOP_HASHTAGS_SQL),
     ("raw_posts_hashtag_report", J.RAW_POSTS_HASHTAG_REPORT_SQL),
     ("raw_posts_user_profiles", J.RAW_POSTS_USER_PROFILES_SQL),
     ("row_loss_report", J.ROW_LOSS_REPORT_SQL),
