@@ -10,9 +10,11 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     partitions than cores, before CPU-heavy per-row work (tokenising, JSON
     parsing, rule scoring).
 
-    A small file stored as one row group is read by a single task; a large input
-    already has many splits, and then nothing changes. Streaming inputs are left
-    as they are.
+    Meant for a plain table scan: a small file stored as one row group is read
+    by a single task, while a large input already has many splits and then
+    nothing changes. Counting partitions of a plan that shuffles would run its
+    shuffles early, so apply it to scans only. Streaming inputs are left as they
+    are.
     """
     if df.isStreaming:
         return df

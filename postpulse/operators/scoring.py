@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from postpulse.functions.fields import valid_id
 from postpulse.functions.lookup import broadcast_if_bounded
-from postpulse.functions.parallel import spread_if_narrow
 from postpulse.functions.text import word_tokens
 from postpulse.schemas import SCORED_COLUMNS
 
@@ -45,8 +44,7 @@ def match_tokens(posts: DataFrame, lexicon: DataFrame, carried: list[str],
     empty = F.array().cast(T.ArrayType(T.StringType()))
     text = F.coalesce(word_tokens(F.col("text")), empty)
     bio = F.coalesce(word_tokens(F.col("user_desc")), empty)
-    keyed = spread_if_narrow(posts.select(*carried, "text", "user_desc")) \
-        .select(with_row_key(), *carried, text.alias("text_tokens"), bio.alias("bio_tokens"))
+    keyed = posts.select(with_row_key(), *carried, text.alias("text_tokens"), bio.alias("bio_tokens"))
     # Text tokens come first in the concatenation, so a token's position tells
     # which field it came from; no per-element lambda is needed.
     exploded = keyed.select("row_key", *carried, F.size("text_tokens").alias("n_text"),
@@ -78,7 +76,7 @@ def word_hits(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per lexicon word that matched at least one text token: ``n_hits``
     (matching occurrences) and ``n_posts`` (post rows with at least one)."""
     words = broadcast_if_bounded(lexicon.select(F.col("word").alias("token"), "rating"))
-    exploded = spread_if_narrow(posts.select("text")).select(with_row_key(), "text") \
+    exploded = posts.select(with_row_key(), "text") \
         .select("row_key", F.explode(word_tokens(F.col("text"))).alias("token"))
     per_post = exploded.join(words, "token").groupBy("token", "rating", "row_key").count()
     return (per_post.groupBy("token", "rating")
@@ -90,7 +88,7 @@ def unrated_tokens(posts: DataFrame, lexicon: DataFrame, k: int = 100) -> DataFr
     """The ``k`` most frequent text tokens that no lexicon word equals and that
     hold at least one letter, ranked by count then token."""
     words = broadcast_if_bounded(lexicon.select(F.col("word").alias("token")))
-    tokens = spread_if_narrow(posts.select("text")).select(F.explode(word_tokens(F.col("text"))).alias("token")) \
+    tokens = posts.select(F.explode(word_tokens(F.col("text"))).alias("token")) \
         .where(F.col("token").rlike(r"\p{L}"))
     counts = tokens.join(words, "token", "left_anti").groupBy("token").agg(F.count("*").alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("token")).limit(k)

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.functions.parallel import spread_if_narrow
 from postpulse.sources.sinks import write_parquet
 from postpulse.sources.tables import load_table
 from postpulse.storage import run_folder
 
 
+# Tables whose rows go through heavy per-row work (JSON parsing, tokenising,
+# record repair); a scan of one of these that yields fewer splits than cores
+# is spread over the cores first.
+PER_ROW_HEAVY = frozenset({"raw_posts", "post_lines", "clean_lines"})
+
+
 class Tables:
     """The named tables of one folder."""
 
@@ -17,7 +24,8 @@ class Tables:
         self.tables_dir = tables_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.tables_dir, name)
+        table = load_table(self.spark, self.tables_dir, name)
+        return spread_if_narrow(table) if name in PER_ROW_HEAVY else table
 
 
 def store(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
