@@ -48,7 +48,9 @@ def merge_into(spark: SparkSession, store_path: str, update: DataFrame, key: str
     (dynamic partition overwrite). The merged rows are checkpointed first, so the
     rewrite never reads the files it replaces.
     """
-    keyed = update.withColumn("id_bucket", id_bucket(key))
+    ensure_checkpoint_dir(spark)
+    # The update feeds both the touched-bucket list and the merge: compute it once.
+    keyed = update.withColumn("id_bucket", id_bucket(key)).checkpoint()
     try:
         stored = read_stored(spark, store_path, keyed)
     except AnalysisException:
@@ -57,7 +59,6 @@ def merge_into(spark: SparkSession, store_path: str, update: DataFrame, key: str
     touched = keyed.select("id_bucket").distinct()
     current = stored.join(touched, "id_bucket", "left_semi")
     merged = D.merge_by_id(current.select(*keyed.columns), keyed)
-    ensure_checkpoint_dir(spark)
     _write_buckets(merged.checkpoint(), store_path, dynamic=True)
     return read_stored(spark, store_path, keyed)
 
