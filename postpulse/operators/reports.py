@@ -36,17 +36,22 @@ def place_posts(posts: DataFrame, zone_regions: DataFrame, us_regions: DataFrame
     return posts.join(lookup, "user_tz")
 
 
-def tag_occurrences(posts: DataFrame, *keep: str) -> DataFrame:
+def tag_occurrences(posts: DataFrame, *keep: str, include_untagged: bool = False) -> DataFrame:
     """One row per element of ``hashtags``, lower-cased as ``hashtag``; posts with
-    a null or empty list give none."""
-    return posts.select(*keep, F.explode(lower_tags(F.col("hashtags"))).alias("hashtag"))
+    a null or empty list give none, or one row with a null tag when
+    ``include_untagged``."""
+    explode = F.explode_outer if include_untagged else F.explode
+    return posts.select(*keep, explode(lower_tags(F.col("hashtags"))).alias("hashtag"))
 
 
-def hashtag_sentiment(scored: DataFrame, zone_regions: DataFrame, us_regions: DataFrame) -> DataFrame:
-    """Mean post rating and tag-occurrence count per (hashtag, UTC month, region)."""
+def hashtag_sentiment(scored: DataFrame, zone_regions: DataFrame, us_regions: DataFrame,
+                      include_untagged: bool = False) -> DataFrame:
+    """Mean post rating and tag-occurrence count per (hashtag, UTC month, region).
+    With ``include_untagged`` posts without tags form a null-hashtag group."""
     placed = place_posts(scored, zone_regions, us_regions) \
         .withColumn("month", utc_month(F.col("created_ts")))
-    occ = tag_occurrences(placed, "month", "region_id", "region_name", "tweet_rating")
+    occ = tag_occurrences(placed, "month", "region_id", "region_name", "tweet_rating",
+                          include_untagged=include_untagged)
     return (occ.groupBy("hashtag", "month", "region_id", "region_name")
             .agg(F.avg("tweet_rating").alias("rating"), F.count("*").alias("count"))
             .select("hashtag", "month", "region_id", "region_name", "rating", "count"))

@@ -125,3 +125,10 @@ def test_read_posts_json_keeps_every_stream(spark, tmp_path):
     assert sorted(r.id for r in raw.where("id is not null").collect()) == [1, 3, 4]
     clean = {r.id: (r.text, r.uid) for r in P.clean_posts(raw).collect()}
     assert clean == {1: ("a", 9), 4: (None, None)}
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from postpulse import cli
+    out = str(tmp_path / "report")
+    cli.main(["hashtag_counts", os.path.join(data_root, "sf0.001"), out])
+    assert spark.read.parquet(out).columns == ["hashtag", "count"]

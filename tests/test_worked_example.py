@@ -157,3 +157,12 @@ def test_lookup_beyond_the_size_bound_is_joined_by_shuffle(spark, data_root, cap
         assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_untagged_posts_as_a_null_hashtag_group(frames):
+    clean, lexicon, zones, regions = frames
+    scored = S.score_posts(clean, lexicon)
+    report = {(r.hashtag, r.month, r.region_id): (r.rating, r["count"])
+              for r in R.hashtag_sentiment(scored, zones, regions, include_untagged=True).collect()}
+    assert report[(None, 12, 1)] == (0.0, 1)
+    assert len(report) == 4
