@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse import schemas
 from postpulse.functions.calendar import hour_start, utc_month
 from postpulse.operators import archive as A
 from postpulse.operators import posts as P
@@ -37,6 +38,17 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.pa
     return reader.parquet(folder)
 
 
+def read_json_stream(spark: SparkSession, folder: str, file_glob: str = "*",
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Raw posts arriving as JSON-lines files (plain or bzip2) in ``folder``, read
+    with the raw post schema; a line that does not parse gives a row of nulls,
+    which the language filter drops."""
+    reader = spark.readStream.schema(schemas.RAW_POST).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.json(folder)
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.awaitTermination()

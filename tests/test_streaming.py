@@ -131,3 +131,14 @@ def test_incremental_ingest_equals_one_pass_and_ignores_repeats(spark, tables_di
     S.ingest_hours(spark, batches[0], store, force=True)
     assert_same(A.hour_summary(spark.read.parquet(store)).select(*A.STORE_KEYS, "n_members", "n_lines"),
                 AJ.COMPACT_ARCHIVE_HOURS_SQL, tables_dir)
+
+
+def test_score_stream_from_json_files(spark, tables_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(tables_dir, "raw_posts.parquet"))
+    landing = str(tmp_path / "json")
+    raw.repartition(3).write.option("compression", "bzip2").json(landing)
+    lexicon = spark.read.parquet(os.path.join(tables_dir, "lexicon.parquet"))
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    source = S.read_json_stream(spark, landing, "*.json.bz2", files_per_batch=1)
+    S.score_raw_posts_stream(spark, source, lexicon, sink, ck)
+    same_rows(S.read_batches(spark, sink), J.score_raw_posts(spark, tables_dir))
