@@ -40,18 +40,24 @@ def _lines(stream) -> Iterator[str]:
 
 
 def _archive_rows(path: str) -> Iterator[tuple]:
+    """Lines of every regular member; a damaged member or a truncated archive
+    ends with the lines read before the damage."""
     archive = os.path.basename(path)
-    with _open(path) as raw, tarfile.open(fileobj=raw, mode="r|*") as tar:
-        for member in tar:
-            if not member.isfile():
-                continue
-            data = tar.extractfile(member)
-            stream = bz2.BZ2File(data) if member.name.endswith(".bz2") else data
-            try:
-                for no, line in enumerate(_lines(stream), start=1):
-                    yield archive, member.name, no, line
-            except (OSError, EOFError):
-                continue
+    with _open(path) as raw:
+        try:
+            with tarfile.open(fileobj=raw, mode="r|*") as tar:
+                for member in tar:
+                    if not member.isfile():
+                        continue
+                    data = tar.extractfile(member)
+                    stream = bz2.BZ2File(data) if member.name.endswith(".bz2") else data
+                    try:
+                        for no, line in enumerate(_lines(stream), start=1):
+                            yield archive, member.name, no, line
+                    except (OSError, EOFError):
+                        continue
+        except (tarfile.TarError, OSError, EOFError):
+            return
 
 
 def _text_rows(path: str, root: str) -> Iterator[tuple]:

@@ -132,3 +132,16 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     out = str(tmp_path / "report")
     cli.main(["hashtag_counts", os.path.join(data_root, "sf0.001"), out])
     assert spark.read.parquet(out).columns == ["hashtag", "count"]
+
+
+def test_truncated_archive_keeps_lines_before_the_damage(spark, tmp_path):
+    folder = tmp_path / "archives"
+    folder.mkdir()
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w") as tar:
+        _add(tar, "2017/11/03/14/05_s000.json.bz2", bz2.compress(b'{"id":1,"lang":"en"}\n'))
+        _add(tar, "2017/11/03/14/06_s000.json.bz2", bz2.compress(b'{"id":2,"lang":"en"}\n' * 2000))
+    data = buf.getvalue()
+    (folder / "cut.tar").write_bytes(data[: len(data) // 2])
+    rows = files.read_archives(spark, str(folder)).collect()
+    assert ("cut.tar", "2017/11/03/14/05_s000.json.bz2", 1, '{"id":1,"lang":"en"}') in [tuple(r) for r in rows]
