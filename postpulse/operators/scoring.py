@@ -1,7 +1,8 @@
 """Lexicon scoring: the mean rating of the words of a post's text and bio.
 
 Plan: text and bio tokens are labelled and exploded once, joined with the
-lexicon (broadcast after a size check), and averaged per post row. Every token
+lexicon (broadcast after a size check; a lexicon beyond the bound is joined by
+shuffle instead), and averaged per post row. Every token
 of a post sits in the same input partition, so the partial aggregate before the
 only shuffle already collapses each post to one row; no join back to the posts
 is needed, and repeated rows stay separate because each row carries its own key.
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.fields import valid_id
-from postpulse.functions.lookup import broadcast_if_bounded
+from postpulse.functions.lookup import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from postpulse.functions.text import word_tokens
 from postpulse.schemas import SCORED_COLUMNS
 
@@ -40,7 +41,7 @@ def match_tokens(posts: DataFrame, lexicon: DataFrame, carried: list[str],
     """One row per lexicon match of a text or bio token: ``row_key``, the carried
     columns, ``in_text`` and ``rating``. ``row_key`` tells post rows apart."""
     words = lexicon.select(F.col("word").alias("token"), "rating")
-    words = broadcast_if_bounded(words, max_lookup_rows) if max_lookup_rows else broadcast_if_bounded(words)
+    words = broadcast_if_bounded(words, max_lookup_rows or DEFAULT_BROADCAST_ROWS)
     empty = F.array().cast(T.ArrayType(T.StringType()))
     text = F.coalesce(word_tokens(F.col("text")), empty)
     bio = F.coalesce(word_tokens(F.col("user_desc")), empty)
