@@ -19,9 +19,20 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_users_by_hashtag(scored: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct authors per lower-cased hashtag and UTC month."""
+def distinct_users_by_hashtag(scored: DataFrame, rsd: float = DISTINCT_RSD, method: str = "sketch") -> DataFrame:
+    """Estimated distinct authors per lower-cased hashtag and UTC month.
+
+    ``method='sketch'`` merges HyperLogLog++ sketches (one shuffle of fixed-size
+    buffers per group and task). ``method='exact'`` counts exactly in two phases
+    (distinct (tag, month, author) triples, then counts); with a very long tail
+    of rare tags it moves fewer bytes than one full sketch per rare group.
+    """
     occ = tag_occurrences(scored.withColumn("month", utc_month(F.col("created_ts"))), "uid", "month")
+    if method == "exact":
+        return (occ.select("hashtag", "month", "uid").distinct()
+                .groupBy("hashtag", "month").agg(F.count("uid").alias("n_users_est")))
+    if method != "sketch":
+        raise ValueError(f"unknown method: {method!r}")
     return (occ.groupBy("hashtag", "month")
             .agg(F.approx_count_distinct("uid", rsd).alias("n_users_est")))
 

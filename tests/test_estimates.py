@@ -36,3 +36,10 @@ def test_quantiles_are_the_exact_ranked_values(spark, tables_dir):
 
 def test_top_hashtags(spark, tables_dir):
     assert_same(J.approx_top_hashtags(spark, tables_dir), J.APPROX_TOP_HASHTAGS_SQL, tables_dir)
+
+
+def test_exact_method_counts_exactly(spark, tables_dir):
+    from postpulse.operators import estimates as E
+    scored = spark.read.parquet(os.path.join(tables_dir, "scored_posts.parquet"))
+    assert_same(E.distinct_users_by_hashtag(scored, method="exact"), J.EXACT_DISTINCT_USERS_BY_HASHTAG_SQL,
+                tables_dir)

@@ -47,8 +47,13 @@ def _arrive(files, folder):
         shutil.copy(path, os.path.join(folder, f"arrival-{len(os.listdir(folder))}-{i}.parquet"))
 
 
-def test_score_stream_equals_batch(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_table_jobs_equal_batch_jobs(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
     same_rows(SJ.stream_score_raw_posts(spark, tables_dir), J.score_raw_posts(spark, tables_dir))
+    same_rows(SJ.stream_clean_posts(spark, tables_dir), AJ.clean_posts_from_lines(spark, tables_dir))
+    assert_same(SJ.stream_hashtag_sentiment(spark, tables_dir), J.HASHTAG_SENTIMENT_SQL, tables_dir)
+    assert_same(SJ.stream_hourly_activity(spark, tables_dir), SJ.STREAM_HOURLY_ACTIVITY_SQL, tables_dir)
 
 
 def test_score_stream_resumes_without_loss_or_repeat(spark, tables_dir, tmp_path):
@@ -79,10 +84,6 @@ def test_clean_stream_counts_repeated_lines_once(spark, tables_dir, tmp_path):
     same_rows(spark.read.parquet(sink), A.clean_posts_from_lines(lines))
 
 
-def test_clean_stream_table_job(spark, tables_dir):
-    same_rows(SJ.stream_clean_posts(spark, tables_dir), AJ.clean_posts_from_lines(spark, tables_dir))
-
-
 def test_report_stream_equals_batch_after_restart(spark, tables_dir, tmp_path):
     def t(name):
         return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
@@ -97,10 +98,6 @@ def test_report_stream_equals_batch_after_restart(spark, tables_dir, tmp_path):
     assert_same(spark.read.parquet(report), J.HASHTAG_SENTIMENT_SQL, tables_dir)
 
 
-def test_report_stream_table_job(spark, tables_dir):
-    assert_same(SJ.stream_hashtag_sentiment(spark, tables_dir), J.HASHTAG_SENTIMENT_SQL, tables_dir)
-
-
 def test_hourly_activity_after_restart(spark, tables_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(tables_dir, "raw_posts.parquet"))
     landing = str(tmp_path / "landing")
@@ -114,10 +111,6 @@ def test_hourly_activity_after_restart(spark, tables_dir, tmp_path):
     assert_same(S.hourly_activity(spark, sink), SJ.STREAM_HOURLY_ACTIVITY_SQL, tables_dir)
 
 
-def test_hourly_activity_table_job(spark, tables_dir):
-    assert_same(SJ.stream_hourly_activity(spark, tables_dir), SJ.STREAM_HOURLY_ACTIVITY_SQL, tables_dir)
-
-
 
 def test_incremental_ingest_equals_one_pass_and_ignores_repeats(spark, tables_dir, tmp_path):
     lines = spark.read.parquet(os.path.join(tables_dir, "post_lines.parquet"))
