@@ -154,14 +154,27 @@ def unmapped_timezones(scored: DataFrame, zone_regions: DataFrame, us_regions: D
 
 def user_month_activity(scored: DataFrame) -> DataFrame:
     """Per (author, UTC month): post rows, distinct lower-cased tags and mean rating.
-    Distinct tags come from a second, tag-level aggregate, so no author's tags are
-    ever gathered into one row."""
-    posts = scored.withColumn("month", utc_month(F.col("created_ts")))
-    stats = posts.groupBy("uid", "month").agg(F.count("*").alias("n_posts"), F.avg("tweet_rating").alias("rating"))
-    tags = (tag_occurrences(posts, "uid", "month").where(F.col("hashtag").isNotNull())
-            .groupBy("uid", "month").agg(F.countDistinct("hashtag").alias("n_tags")))
-    return (stats.join(tags, ["uid", "month"], "left")
-            .select("uid", "month", "n_posts", F.coalesce("n_tags", F.lit(0)).cast("long").alias("n_tags"), "rating"))
+
+    One scan and two combinable aggregates: each post's distinct tags are
+    exploded (an untagged post gives one row without a tag) and the first row
+    of every post carries its count and rating. The first aggregate is keyed by
+    (author, month, tag), the second by (author, month), so no author's tags are
+    ever gathered into one row and a hot author is reduced map-side.
+    """
+    tags = F.array_distinct(F.filter(lower_tags(F.col("hashtags")), lambda t: t.isNotNull()))
+    rows = scored.select("uid", utc_month(F.col("created_ts")).alias("month"), "tweet_rating",
+                         F.posexplode_outer(tags).alias("pos", "hashtag"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_tag = rows.groupBy("uid", "month", "hashtag").agg(
+        F.count(F.when(first, 1)).alias("posts"),
+        F.sum(F.when(first, F.col("tweet_rating"))).alias("rating_sum"),
+        F.count(F.when(first, F.col("tweet_rating"))).alias("rated"))
+    totals = per_tag.groupBy("uid", "month").agg(
+        F.sum("posts").alias("n_posts"), F.count("hashtag").alias("n_tags"),
+        F.sum("rating_sum").alias("rating_sum"), F.sum("rated").alias("rated"))
+    return totals.select("uid", "month", F.col("n_posts").cast("long").alias("n_posts"),
+                         F.col("n_tags").cast("long").alias("n_tags"),
+                         F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("rating"))
 
 
 def hashtag_cooccurrence(scored: DataFrame) -> DataFrame:

@@ -366,12 +366,12 @@ WINDOW w AS (PARTITION BY hashtag, region_id ORDER BY month)
 """
 
 USER_MONTH_ACTIVITY_SQL = f"""
-WITH p AS (SELECT row_number() OVER () AS k, uid, {_month_sql('created_ts')} AS month, tweet_rating, hashtags
-           FROM scored_posts),
+WITH p AS (SELECT uid, {_month_sql('created_ts')} AS month, tweet_rating, hashtags FROM scored_posts),
 t AS (SELECT uid, month, count(DISTINCT {_lower_sql('tag')}) AS n_tags
-      FROM (SELECT uid, month, unnest(hashtags) AS tag FROM p) WHERE tag IS NOT NULL GROUP BY ALL)
-SELECT uid, month, count(*) AS n_posts, coalesce(any_value(t.n_tags), 0) AS n_tags, avg(tweet_rating) AS rating
-FROM p LEFT JOIN t USING (uid, month) GROUP BY uid, month
+      FROM (SELECT uid, month, unnest(hashtags) AS tag FROM p) WHERE tag IS NOT NULL GROUP BY ALL),
+s AS (SELECT uid, month, count(*) AS n_posts, avg(tweet_rating) AS rating FROM p GROUP BY ALL)
+SELECT s.uid, s.month, s.n_posts, coalesce(t.n_tags, 0) AS n_tags, s.rating
+FROM s LEFT JOIN t ON s.uid = t.uid AND s.month IS NOT DISTINCT FROM t.month
 """
 
 HASHTAG_COOCCURRENCE_SQL = f"""
