@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def star_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links as at most one per node, to the smallest node it reaches by them.
+
+    A task that finds many links within a dense group hands on no more than this.
+    """
+    nodes, places = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = np.split(places, 2)
+    least = np.arange(len(nodes))
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+        least = least[least]
+        if (least == before).all():
+            moved = least < np.arange(len(nodes))
+            return nodes[moved], nodes[least[moved]]
+
+
 def _point_at_least(directed: DataFrame) -> DataFrame:
     """Link everything that ``node`` points at, and ``node``, to the smallest of them."""
     least = directed.groupBy("node").agg(F.min("other").alias("least"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.components import connected_components
+from postpulse.llm.components import connected_components, star_links
 from postpulse.llm.hashing import mix, word_hashes
 
 # A pair at similarity 0.8 misses all 36 bands of six values once in 60,000 times.
@@ -116,8 +116,8 @@ def _with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 open_rows[first] = False
                 compare(*leaders[-1])
         if a:
-            yield pa.record_batch([pa.array(np.concatenate(a), pa.int64()), pa.array(np.concatenate(b), pa.int64())],
-                                  names=["a", "b"])
+            found = star_links(np.concatenate(a), np.concatenate(b))
+            yield pa.record_batch([pa.array(ids, pa.int64()) for ids in found], names=["a", "b"])
 
 
 def confirmed_links(docs: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], least_percent: int) -> np.ndarray:
