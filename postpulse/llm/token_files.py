@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from postpulse.functions.lookup import broadcast_if_bounded
 from postpulse.llm.words import Remembered
 
 SLICE_CHARS = 4_000_000
@@ -129,7 +130,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (stored.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
               .select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before")))
-    return stored.join(shards, "shard").select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"),
+    return stored.join(broadcast_if_bounded(shards), "shard").select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"),
                                                "n_tokens", "ids")
 
 
