@@ -19,8 +19,8 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july",
 
 
 def utc_date(epoch_ms: Column) -> Column:
-    """The UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(epoch_ms / MS_PER_DAY).cast("int"))
+    """The UTC calendar date of an epoch-millisecond value; null where no date can hold it."""
+    return F.date_from_unix_date(F.floor(epoch_ms / MS_PER_DAY).try_cast("int"))
 
 
 def utc_month(epoch_ms: Column) -> Column:

@@ -57,10 +57,10 @@ def score_month_into(spark: SparkSession, lines: DataFrame, lexicon: DataFrame,
     stored scored-post table at ``store_path``. A rerun leaves the same rows."""
     if month_name not in MONTH_NAMES:
         raise ValueError(f"not a month name: {month_name!r}")
-    scored = _scored_from_lines(month_files(lines, month_name), lexicon) \
-        .withColumn("month_name", F.lit(month_name))
-    write_parquet(scored, store_path, ["month_name"], dynamic=True)
-    return read_stored(spark, store_path, scored).where(F.col("month_name") == month_name).select(*SCORED_COLUMNS)
+    scored = _scored_from_lines(month_files(lines, month_name), lexicon)
+    month_path = f"{store_path}/month_name={month_name}"  # replaced as a whole, also by an empty result
+    write_parquet(scored, month_path)
+    return read_stored(spark, month_path, scored).select(*SCORED_COLUMNS)
 
 
 def score_month(spark: SparkSession, tables_dir: str, month_name: str = "november") -> DataFrame:

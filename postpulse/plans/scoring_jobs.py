@@ -44,12 +44,12 @@ def score_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_scored_posts_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored posts written as ``;``-separated text lines, the format report
-    scripts load; returns ``(id, line)`` read back from the written files."""
+    scripts load; returns ``(id, line)``, one row per post even where a label holds a line break."""
     scored = Tables(spark, tables_dir).scored_posts.select(*SCORED_COLUMNS)
     path = run_folder(spark, "scored_text")
-    write_text_lines(scored.select(delimited_line(scored, ";").alias("line")), path)
-    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-    return lines.select(F.split("line", ";").getItem(0).try_cast("bigint").alias("id"), "line")
+    lines = scored.select("id", delimited_line(scored, ";").alias("line"))
+    write_text_lines(lines.select("line"), path)
+    return lines
 
 
 def invalid_id_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

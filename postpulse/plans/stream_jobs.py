@@ -19,7 +19,7 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_score_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw posts scored as a stream, appended to a scored-post table."""
     sink, checkpoint = _paths(spark, "scored_stream")
-    source = SJ.read_stream(spark, tables_dir, schemas.RAW_POST, "raw_posts.parquet")
+    source = SJ.read_stream(spark, tables_dir, schemas.RAW_POST, "raw_posts.parquet*")
     SJ.score_raw_posts_stream(spark, source, Tables(spark, tables_dir).lexicon, sink, checkpoint)
     return SJ.read_batches(spark, sink)
 
@@ -27,7 +27,7 @@ def stream_score_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive lines read as a stream into an appended clean-post table."""
     sink, checkpoint = _paths(spark, "clean_stream")
-    source = SJ.read_stream(spark, tables_dir, SJ.POST_LINES, "post_lines.parquet")
+    source = SJ.read_stream(spark, tables_dir, SJ.POST_LINES, "post_lines.parquet*")
     SJ.clean_lines_stream(spark, source, sink, checkpoint)
     return spark.read.parquet(sink)
 
@@ -36,7 +36,7 @@ def stream_hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hashtag report kept current from a stream of scored posts."""
     report, checkpoint = _paths(spark, "report_stream")
     t = Tables(spark, tables_dir)
-    source = SJ.read_stream(spark, tables_dir, schemas.SCORED_POST, "scored_posts.parquet")
+    source = SJ.read_stream(spark, tables_dir, schemas.SCORED_POST, "scored_posts.parquet*")
     SJ.hashtag_report_stream(spark, source, t.zone_regions, t.us_regions, report, checkpoint)
     return spark.read.parquet(report)
 
@@ -44,7 +44,7 @@ def stream_hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English posts and distinct authors per creation hour, from a stream of raw posts."""
     sink, checkpoint = _paths(spark, "hourly_stream")
-    source = SJ.read_stream(spark, tables_dir, schemas.RAW_POST, "raw_posts.parquet")
+    source = SJ.read_stream(spark, tables_dir, schemas.RAW_POST, "raw_posts.parquet*")
     SJ.hourly_activity_stream(spark, source, sink, checkpoint)
     return SJ.hourly_activity(spark, sink)
 

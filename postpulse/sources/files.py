@@ -22,6 +22,23 @@ NUMBERED_LINES = "file STRING, line_no BIGINT, line STRING"
 BATCH_ROWS = 10_000
 
 
+class StorageError(RuntimeError):
+    """Reading an archive's bytes failed; the task must fail, so that Spark tries it again."""
+
+
+class _Raw:
+    """An archive's byte stream, whose read errors cannot pass for damaged data."""
+
+    def __init__(self, stream):
+        self._stream = stream
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._stream.read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
 def _open(path: str):
     """Open a path from a file listing on an executor (local, HDFS, S3, ...)."""
     if path.startswith("file:"):
@@ -41,11 +58,11 @@ def _lines(stream) -> Iterator[str]:
 
 def _archive_rows(path: str) -> Iterator[tuple]:
     """Lines of every regular member; a damaged member or a truncated archive
-    ends with the lines read before the damage."""
+    ends with the lines read before the damage. A failed read raises."""
     archive = os.path.basename(path)
     with _open(path) as raw:
         try:
-            with tarfile.open(fileobj=raw, mode="r|*") as tar:
+            with tarfile.open(fileobj=_Raw(raw), mode="r|*") as tar:
                 for member in tar:
                     if not member.isfile():
                         continue

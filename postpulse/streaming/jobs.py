@@ -31,11 +31,12 @@ POST_LINES = "archive STRING, member STRING, line_no INT, line STRING"
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` whose names match ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Parquet files arriving in ``folder`` whose names match ``file_glob``, and
+    those inside folders that match it, as large tables are stored."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def read_json_stream(spark: SparkSession, folder: str, file_glob: str = "*",

@@ -7,6 +7,7 @@ import io
 import os
 import tarfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse.operators import archive as A
@@ -145,3 +146,12 @@ def test_truncated_archive_keeps_lines_before_the_damage(spark, tmp_path):
     (folder / "cut.tar").write_bytes(data[: len(data) // 2])
     rows = files.read_archives(spark, str(folder)).collect()
     assert ("cut.tar", "2017/11/03/14/05_s000.json.bz2", 1, '{"id":1,"lang":"en"}') in [tuple(r) for r in rows]
+
+
+def test_failed_read_of_an_archive_is_not_taken_for_damage():
+    class Broken:
+        def read(self, size=-1):
+            raise OSError("connection reset")
+
+    with pytest.raises(files.StorageError):
+        files._Raw(Broken()).read(10)
