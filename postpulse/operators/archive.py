@@ -138,6 +138,28 @@ def hourly_lines(lines: DataFrame) -> DataFrame:
     return one_copy(keyed, *STORE_KEYS, "line")
 
 
+def archive_lines(scan: DataFrame) -> DataFrame:
+    """``(archive, member, line_no, line)`` of the ``.bz2`` members in a scan of archives."""
+    return (scan.where((F.col("line_no") > 0) & F.col("member").rlike(MEMBER_PATH))
+            .select("archive", "member", "line_no", "line"))
+
+
+def damaged_members(scan: DataFrame) -> DataFrame:
+    """``(archive, member, reason)`` of the ``.bz2`` members that cannot be read
+    whole, and of archives that cannot be read on (null member)."""
+    return (scan.where(F.col("reason").isNotNull()
+                       & (F.col("member").isNull() | F.col("member").rlike(MEMBER_PATH)))
+            .select("archive", "member", "reason"))
+
+
+def member_summary(scan: DataFrame) -> DataFrame:
+    """Per hour: ``n_members`` that some archive holds whole and ``n_damaged`` that none does."""
+    members = (member_keys(scan.where("line_no = 0"))
+               .groupBy("member", *STORE_KEYS).agg(F.bool_or(F.col("reason").isNull()).alias("whole")))
+    return members.groupBy(*STORE_KEYS).agg(F.count_if("whole").alias("n_members"),
+                                            F.count_if(~F.col("whole")).alias("n_damaged"))
+
+
 def hour_summary(store: DataFrame) -> DataFrame:
     """Members and lines per hour of an hourly store."""
     return store.groupBy(*STORE_KEYS).agg(F.countDistinct("member").alias("n_members"),

@@ -10,16 +10,23 @@ holds more than one batch of lines in memory.
 from __future__ import annotations
 
 import bz2
+import io
 import os
 import tarfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-ARCHIVE_LINES = "archive STRING, member STRING, line_no INT, line STRING"
+# What a scan of archives gives: per member a row with line_no 0, whose reason is
+# null when the member is whole, and a row per line of each whole member. An
+# archive that cannot be read on has a row with a null member and a reason.
+ARCHIVE_SCAN = "archive STRING, member STRING, line_no INT, line STRING, reason STRING"
+SCAN_COLUMNS = ["archive", "member", "line_no", "line", "reason"]
 NUMBERED_LINES = "file STRING, line_no BIGINT, line STRING"
 BATCH_ROWS = 10_000
+BLOCK_BYTES = 1 << 20
 
 
 class StorageError(RuntimeError):
@@ -27,17 +34,26 @@ class StorageError(RuntimeError):
 
 
 class _Raw:
-    """An archive's byte stream, whose read errors cannot pass for damaged data."""
+    """An archive's bytes, whose read errors cannot pass for damaged data."""
 
     def __init__(self, stream):
         self._stream = stream
 
-    def read(self, size: int = -1) -> bytes:
+    def _checked(self, call, *args):
         try:
-            return self._stream.read(size)
+            return call(*args)
         except OSError as error:
             raise StorageError(str(error)) from error
 
+    def read(self, size: int = -1) -> bytes:
+        return self._checked(self._stream.read, size)
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        return self._checked(self._stream.seek, offset, whence)
+
+    def tell(self) -> int:
+        return self._checked(self._stream.tell)
+
 
 def _open(path: str):
     """Open a path from a file listing on an executor (local, HDFS, S3, ...)."""
@@ -45,42 +61,96 @@ def _open(path: str):
         return open(path[len("file:"):], "rb")
     from pyarrow import fs
     filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_stream(inner)
+    return filesystem.open_input_file(inner)
 
 
-def _lines(stream) -> Iterator[str]:
+def _lines(chunks: Iterable[bytes]) -> Iterator[str]:
     """Lines split on ``\\n`` only; a ``\\r`` stays part of its line."""
-    for raw in stream:
-        if raw.endswith(b"\n"):
-            raw = raw[:-1]
-        yield raw.decode("utf-8", errors="replace")
-
-
-def _archive_rows(path: str) -> Iterator[tuple]:
-    """Lines of every regular member; a damaged member or a truncated archive
-    ends with the lines read before the damage. A failed read raises."""
-    archive = os.path.basename(path)
-    with _open(path) as raw:
+    open_line = []
+    for chunk in chunks:
+        first, *rest = chunk.split(b"\n")
+        open_line.append(first)
+        for part in rest:
+            yield b"".join(open_line).decode("utf-8", errors="replace")
+            open_line = [part]
+    last = b"".join(open_line)
+    if last:
+        yield last.decode("utf-8", errors="replace")
+
+
+def _blocks(stream) -> Iterator[bytes]:
+    while block := stream.read(BLOCK_BYTES):
+        yield block
+
+
+def _unpacked(stream) -> Iterator[bytes]:
+    """The content of one or more bzip2 streams, one after another. Unlike
+    ``bz2.open``, bytes after a good stream that are not a stream are an error."""
+    unpack = None
+    for block in _blocks(stream):
+        while block:
+            unpack = unpack or bz2.BZ2Decompressor()
+            yield unpack.decompress(block, BLOCK_BYTES)
+            while not unpack.needs_input and not unpack.eof:
+                yield unpack.decompress(b"", BLOCK_BYTES)
+            block = unpack.unused_data
+            if unpack.eof:
+                unpack = None
+    if unpack:
+        raise EOFError("ends inside a bzip2 stream")
+
+
+# What reading a damaged tar or member raises.
+DAMAGE = (tarfile.TarError, OSError, EOFError)
+
+
+def _members(raw: _Raw) -> tuple[tarfile.TarFile | None, dict[str, tarfile.TarInfo], str | None]:
+    """The open tar, its regular files by path (the later of two with one path)
+    and what is wrong with the tar itself, if anything. A tar that breaks off
+    inside a file is not wrong itself: that file is damaged."""
+    found: dict[str, tarfile.TarInfo] = {}
+    try:
+        tar = tarfile.open(fileobj=raw, mode="r:")
+    except DAMAGE as error:
+        return None, found, f"not a tar file: {error}"
+    wrong = None
+    try:
+        while member := tar.next():
+            if member.isfile():
+                found[member.name] = member
+    except DAMAGE as error:
+        wrong = str(error)
+    if raw.seek(0, 2) <= tar.offset:
+        return tar, found, None
+    raw.seek(tar.offset)
+    if wrong or raw.read(tarfile.BLOCKSIZE).strip(b"\0"):
+        wrong = f"no entry at byte {tar.offset}: {wrong or 'unknown bytes'}"
+    return tar, found, wrong
+
+
+def _archive_rows(archive: str, stream) -> Iterator[tuple]:
+    """Rows of :data:`ARCHIVE_SCAN` for one archive. A member is read through once
+    to see that it is whole, and only then again for its lines."""
+    tar, members, wrong = _members(_Raw(stream))
+    if wrong:
+        yield archive, None, 0, None, wrong
+    for name, member in members.items():
+        read = _unpacked if name.endswith(".bz2") and member.size else _blocks
         try:
-            with tarfile.open(fileobj=_Raw(raw), mode="r|*") as tar:
-                for member in tar:
-                    if not member.isfile():
-                        continue
-                    data = tar.extractfile(member)
-                    stream = bz2.BZ2File(data) if member.name.endswith(".bz2") else data
-                    try:
-                        for no, line in enumerate(_lines(stream), start=1):
-                            yield archive, member.name, no, line
-                    except (OSError, EOFError):
-                        continue
-        except (tarfile.TarError, OSError, EOFError):
-            return
+            for _ in read(tar.extractfile(member)):
+                pass
+        except DAMAGE as error:
+            yield archive, name, 0, None, str(error) or type(error).__name__
+            continue
+        yield archive, name, 0, None, None
+        for no, line in enumerate(_lines(read(tar.extractfile(member))), start=1):
+            yield archive, name, no, line, None
 
 
 def _text_rows(path: str, root: str) -> Iterator[tuple]:
     name = path[len(root):].lstrip("/") if path.startswith(root) else path
     with _open(path) as raw:
-        for no, line in enumerate(_lines(raw), start=1):
+        for no, line in enumerate(_lines(_blocks(raw)), start=1):
             yield name, no, line
 
 
@@ -98,26 +168,41 @@ def _batched(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame
 def _file_paths(spark: SparkSession, path: str, glob: str) -> DataFrame:
     """One row per file, spread so that every file gets a task of its own.
 
-    Only the ``path`` column is selected, so the files' content is not read by
-    the listing. The explicit partition count keeps adaptive execution from
-    packing all the tiny path rows into one task.
+    Spark's own file listing is used, not a scan, which would leave out empty
+    files. Ranges of unique paths, as many as there are files, hold one file
+    each; hashing would put several into some tasks and none into others.
     """
-    paths = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path"))
-    n = max(1, paths.count())
-    return paths.repartition(n, "path")
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true").load(path).inputFiles())
+    paths = spark.createDataFrame([(unquote(p),) for p in listed], "path STRING")
+    return paths.repartitionByRange(max(1, len(listed)), "path")
 
 
-def read_archives(spark: SparkSession, path: str, glob: str = "*.tar") -> DataFrame:
-    """``(archive, member, line_no, line)`` for every line of every regular member
-    of the tar archives under ``path``. ``.bz2`` members are decompressed (all
-    concatenated streams); other members are read as plain text. A member whose
-    compressed data is damaged contributes the lines read before the damage."""
+def scan_archive_files(spark: SparkSession, path: str, glob: str = "*.tar") -> DataFrame:
+    """Rows of :data:`ARCHIVE_SCAN` for the tar archives under ``path``, one task each."""
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for p in pdf["path"]:
-                yield from _batched(_archive_rows(p), ["archive", "member", "line_no", "line"])
-    return _file_paths(spark, path, glob).mapInPandas(extract, ARCHIVE_LINES)
+                with _open(p) as stream:
+                    yield from _batched(_archive_rows(os.path.basename(p), stream), SCAN_COLUMNS)
+    return _file_paths(spark, path, glob).mapInPandas(extract, ARCHIVE_SCAN)
+
+
+def scan_archive_table(archives: DataFrame) -> DataFrame:
+    """Rows of :data:`ARCHIVE_SCAN` for a table of tar archives (``archive``, ``content``)."""
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for archive, content in zip(pdf["archive"], pdf["content"]):
+                yield from _batched(_archive_rows(archive, io.BytesIO(content or b"")), SCAN_COLUMNS)
+    return archives.select("archive", "content").mapInPandas(extract, ARCHIVE_SCAN)
+
+
+def read_archives(spark: SparkSession, path: str, glob: str = "*.tar") -> DataFrame:
+    """``(archive, member, line_no, line)`` for every line of every whole regular
+    member of the tar archives under ``path``. ``.bz2`` members are decompressed
+    (all concatenated streams); other members are read as plain text. Damaged
+    members give no lines; :func:`scan_archive_files` also names those."""
+    return scan_archive_files(spark, path, glob).where("line_no > 0").drop("reason")
 
 
 def read_numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:

@@ -100,8 +100,8 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """User profiles stored as CSV with a header, typed by the profile schema;
-    malformed rows are dropped."""
+def read_features(spark: SparkSession, path: str, mode: str = "DROPMALFORMED") -> DataFrame:
+    """User profiles stored as CSV with a header, typed by the profile schema.
+    Malformed rows are dropped; with ``mode="FAILFAST"`` they stop the job."""
     return (spark.read.schema(schemas.USER_PROFILE)
-            .options(header=True, mode="DROPMALFORMED").csv(path))
+            .options(header=True, mode=mode).csv(path))
