@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def duplicate_posts(raw: DataFrame) -> DataFrame:
     """Ids on two or more rows: rows per id and distinct versions among them
     (every column compared, nested fields and list order included, null equal
@@ -61,13 +60,11 @@ def latest_user_snapshot(raw: DataFrame, timed_only: bool = True) -> DataFrame:
     return snap.select("uid", "last_ts", "f.*", "n_posts")
 
 
-def upsert_snapshot(current: DataFrame, newer: DataFrame) -> DataFrame:
-    """Combine two snapshots (``timed_only=False``) built from disjoint batches of
-    rows: fields from the later ``last_ts`` (the newer batch on a tie), post
-    counts added."""
-    cols = [c for c in current.columns if c not in ("uid", "n_posts")]
-    both = (current.select("uid", F.lit(0).alias("side"), "n_posts", *cols)
-            .unionByName(newer.select("uid", F.lit(1).alias("side"), "n_posts", *cols)))
-    agg = both.groupBy("uid").agg(
-        F.max_by(F.struct(*cols), F.struct("last_ts", "side")).alias("f"), F.sum("n_posts").alias("n_posts"))
+def combine_snapshots(parts: DataFrame) -> DataFrame:
+    """One snapshot from those of disjoint batches of rows (``timed_only=False``),
+    numbered by ``batch``: fields from the latest ``last_ts`` (the later batch on
+    a tie), post counts added."""
+    cols = [c for c in parts.columns if c not in ("uid", "n_posts", "batch")]
+    agg = parts.groupBy("uid").agg(
+        F.max_by(F.struct(*cols), F.struct("last_ts", "batch")).alias("f"), F.sum("n_posts").alias("n_posts"))
     return agg.select("uid", "f.*", "n_posts")

@@ -24,7 +24,7 @@ def region_lookup(zone_regions: DataFrame, us_regions: DataFrame | None = None)
     zones = zone_regions.select(F.col("tz").alias("user_tz"), "region_id")
     if us_regions is not None:
         names = us_regions.select(F.col("id").alias("region_id"), F.col("name").alias("region_name"))
-        zones = zones.join(F.broadcast(names), "region_id").select("user_tz", "region_id", "region_name")
+        zones = zones.join(broadcast_if_bounded(names), "region_id").select("user_tz", "region_id", "region_name")
     return zones
 
 

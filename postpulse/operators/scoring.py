@@ -29,23 +29,27 @@ def tokenize_posts(posts: DataFrame) -> DataFrame:
                         word_tokens(F.col("user_desc")).alias("bio_tokens"))
 
 
-def with_row_key() -> F.Column:
-    """A key unique to each input row, assigned before any explode so that every
-    token of a row shares it. It only has to be unique: it is grouped on within
-    the same job and never stored."""
-    return F.monotonically_increasing_id().alias("row_key")
+def row_key(key: list[str] | None = None) -> F.Column:
+    """What tells input rows apart, taken before any explode so that every token
+    of a row shares it: the columns ``key``, or without them the row's place.
+
+    A row's place only stays the same in a repeated task when the rows come
+    straight from a table scan. Rows that went through a shuffle can arrive in
+    another order, so they need ``key``."""
+    own = F.struct(*key) if key else F.monotonically_increasing_id()
+    return own.alias("row_key")
 
 
 def match_tokens(posts: DataFrame, lexicon: DataFrame, carried: list[str],
-                 max_lookup_rows: int | None = None) -> DataFrame:
+                 max_lookup_rows: int | None = None, key: list[str] | None = None) -> DataFrame:
     """One row per lexicon match of a text or bio token: ``row_key``, the carried
-    columns, ``in_text`` and ``rating``. ``row_key`` tells post rows apart."""
+    columns, ``in_text`` and ``rating``. ``row_key`` tells post rows apart (see :func:`row_key`)."""
     words = lexicon.select(F.col("word").alias("token"), "rating")
     words = broadcast_if_bounded(words, max_lookup_rows or DEFAULT_BROADCAST_ROWS)
     empty = F.array().cast(T.ArrayType(T.StringType()))
     text = F.coalesce(word_tokens(F.col("text")), empty)
     bio = F.coalesce(word_tokens(F.col("user_desc")), empty)
-    keyed = posts.select(with_row_key(), *carried, text.alias("text_tokens"), bio.alias("bio_tokens"))
+    keyed = posts.select(row_key(key), *carried, text.alias("text_tokens"), bio.alias("bio_tokens"))
     # Text tokens come first in the concatenation, so a token's position tells
     # which field it came from; no per-element lambda is needed.
     exploded = keyed.select("row_key", *carried, F.size("text_tokens").alias("n_text"),
@@ -55,8 +59,8 @@ def match_tokens(posts: DataFrame, lexicon: DataFrame, carried: list[str],
 
 
 def score_posts(posts: DataFrame, lexicon: DataFrame, id_digits: int | None = 18,
-                max_lookup_rows: int | None = None) -> DataFrame:
-    """Scored posts from clean posts.
+                max_lookup_rows: int | None = None, key: list[str] | None = None) -> DataFrame:
+    """Scored posts from clean posts, read from a table or told apart by the columns ``key``.
 
     ``tweet_rating`` is the mean lexicon rating over text tokens equal to a
     lexicon word, each occurrence counting; posts without a match are dropped.
@@ -65,7 +69,7 @@ def score_posts(posts: DataFrame, lexicon: DataFrame, id_digits: int | None = 18
     """
     if id_digits is not None:
         posts = posts.where(valid_id(F.col("id"), id_digits))
-    matched = match_tokens(posts, lexicon, _CARRIED, max_lookup_rows)
+    matched = match_tokens(posts, lexicon, _CARRIED, max_lookup_rows, key)
     scored = matched.groupBy("row_key", *_CARRIED).agg(
         F.avg(F.when(F.col("in_text"), F.col("rating"))).alias("tweet_rating"),
         F.avg(F.when(~F.col("in_text"), F.col("rating"))).alias("user_desc_rating"),
@@ -77,7 +81,7 @@ def word_hits(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per lexicon word that matched at least one text token: ``n_hits``
     (matching occurrences) and ``n_posts`` (post rows with at least one)."""
     words = broadcast_if_bounded(lexicon.select(F.col("word").alias("token"), "rating"))
-    exploded = posts.select(with_row_key(), "text") \
+    exploded = posts.select(row_key(), "text") \
         .select("row_key", F.explode(word_tokens(F.col("text"))).alias("token"))
     per_post = exploded.join(words, "token").groupBy("token", "rating", "row_key").count()
     return (per_post.groupBy("token", "rating")

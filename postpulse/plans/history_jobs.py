@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import dedupe as D
 from postpulse.operators import posts as P
 from postpulse.operators import scoring as S
-from postpulse.plans.common import Tables, read_stored, store
+from postpulse.plans.common import Tables, read_stored
 from postpulse.schemas import SCORED_COLUMNS
 from postpulse.sources.sinks import write_parquet
-from postpulse.storage import ensure_checkpoint_dir, run_folder
+from postpulse.storage import ensure_checkpoint_dir, path_exists, run_folder
 
 # Stored tables keyed by id are split into this many hash buckets, so a merge
 # rewrites only the buckets its update touches. Size it so a bucket stays a few
@@ -40,6 +39,11 @@ def dedupe_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.most_advanced(Tables(spark, tables_dir).raw_posts)
 
 
+def _create_keyed(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` (with ``id_bucket``) as a new id-bucketed table, one row per id."""
+    _write_buckets(D.merge_by_id(rows.limit(0), rows), path, dynamic=False)
+
+
 def merge_into(spark: SparkSession, store_path: str, update: DataFrame, key: str = "id") -> DataFrame:
     """Merge ``update`` into the id-bucketed table at ``store_path`` (created when
     missing) and return the stored table.
@@ -51,11 +55,10 @@ def merge_into(spark: SparkSession, store_path: str, update: DataFrame, key: str
     ensure_checkpoint_dir(spark)
     # The update feeds both the touched-bucket list and the merge: compute it once.
     keyed = update.withColumn("id_bucket", id_bucket(key)).checkpoint()
-    try:
-        stored = read_stored(spark, store_path, keyed)
-    except AnalysisException:
-        _write_buckets(D.merge_by_id(keyed.limit(0), keyed), store_path, dynamic=False)
+    if not path_exists(spark, store_path):
+        _create_keyed(keyed, store_path)
         return read_stored(spark, store_path, keyed)
+    stored = read_stored(spark, store_path, keyed)
     touched = keyed.select("id_bucket").distinct()
     current = stored.join(touched, "id_bucket", "left_semi")
     merged = D.merge_by_id(current.select(*keyed.columns), keyed)
@@ -63,35 +66,38 @@ def merge_into(spark: SparkSession, store_path: str, update: DataFrame, key: str
     return read_stored(spark, store_path, keyed)
 
 
+def merge_posts_into(spark: SparkSession, path: str, scored: DataFrame, raw: DataFrame,
+                     lexicon: DataFrame) -> DataFrame:
+    """Store ``scored`` at ``path`` with one row per id, then upsert the posts of ``raw``, scored."""
+    _create_keyed(scored.withColumn("id_bucket", id_bucket()), path)
+    return merge_into(spark, path, S.score_posts(P.clean_posts(raw), lexicon))
+
+
 def merge_scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newly scored raw posts upserted by id into a copy of the stored scored posts."""
     t = Tables(spark, tables_dir)
     path = run_folder(spark, "scored_by_id")
-    _write_buckets(t.scored_posts.withColumn("id_bucket", id_bucket()), path, dynamic=False)
-    update = S.score_posts(P.clean_posts(t.raw_posts), t.lexicon)
-    return merge_into(spark, path, update).select(*SCORED_COLUMNS)
-
-
-def snapshot_into(spark: SparkSession, store_path: str, raw_batch: DataFrame) -> DataFrame:
-    """Upsert the author snapshot of a batch of raw posts into the snapshot table
-    at ``store_path`` (created when missing) and return the authors with a timed
-    post. The stored table also keeps authors seen only without a time, so later
-    batches add to their post counts; it is checkpointed before the rewrite."""
-    batch = D.latest_user_snapshot(raw_batch, timed_only=False)
-    try:
-        current = read_stored(spark, store_path, batch)
-        ensure_checkpoint_dir(spark)
-        merged = D.upsert_snapshot(current, batch).checkpoint()
-    except AnalysisException:
-        merged = batch
-    write_parquet(merged, store_path)
-    return read_stored(spark, store_path, batch).where(F.col("last_ts").isNotNull())
+    return merge_posts_into(spark, path, t.scored_posts, t.raw_posts, t.lexicon).select(*SCORED_COLUMNS)
+
+
+def snapshot_into(spark: SparkSession, store_path: str, raw_batch: DataFrame, batch: int) -> DataFrame:
+    """Add the author snapshot of a batch of raw posts to the snapshot table at
+    ``store_path`` and return the authors with a timed post.
+
+    The table keeps each batch's snapshot in a folder of its own, so the same
+    batch arriving again replaces itself, and no write touches earlier batches.
+    Authors seen only without a time are kept too: later batches add to their
+    post counts."""
+    snapshot = D.latest_user_snapshot(raw_batch, timed_only=False)
+    write_parquet(snapshot, f"{store_path}/batch={batch}")
+    parts = read_stored(spark, store_path, snapshot.withColumn("batch", F.lit(batch)))
+    return D.combine_snapshots(parts).where(F.col("last_ts").isNotNull())
 
 
 def latest_user_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current author profile from each author's latest raw post, upserted by uid
-    into a snapshot table."""
-    return snapshot_into(spark, run_folder(spark, "user_snapshot"), Tables(spark, tables_dir).raw_posts)
+    """Current author profile from each author's latest raw post, kept in a
+    snapshot table that later batches add to."""
+    return snapshot_into(spark, run_folder(spark, "user_snapshot"), Tables(spark, tables_dir).raw_posts, batch=0)
 
 
 _RAW_COLS = "lang, timestamp_ms, truncated, text, entities, extended_tweet, \"user\""

@@ -36,7 +36,8 @@ def post_fields_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored_from_lines(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return S.score_posts(RC.parse_records(RC.repair_records(lines)), lexicon)
+    posts = RC.parse_records(RC.repair_records(lines), keep=RC.RECORD_KEY)
+    return S.score_posts(posts, lexicon, key=list(RC.RECORD_KEY))
 
 
 def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.calendar import utc_month
 from postpulse.functions.fields import valid_id
+from postpulse.functions.lookup import broadcast_if_bounded
 from postpulse.operators import posts as P
 from postpulse.operators import profiles as U
 from postpulse.operators import reports as R
@@ -121,7 +122,7 @@ def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = U.user_profiles(t.scored_posts, t.zone_regions)
     path = run_folder(spark, "user_profiles")
     write_delimited(profiles, path, ",", header=True)
-    return read_features(spark, path)
+    return read_features(spark, path, mode="FAILFAST")
 
 
 def unmapped_timezones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +219,8 @@ def row_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = S.score_posts(P.clean_posts(raw), t.lexicon, id_digits=None)
     zones = R.region_lookup(t.zone_regions).withColumnRenamed("region_id", "zone_region")
     regions = t.us_regions.select(F.col("id").alias("zone_region"), F.lit(True).alias("named"))
-    flags = (scored.join(F.broadcast(zones), "user_tz", "left").join(F.broadcast(regions), "zone_region", "left")
+    flags = (scored.join(broadcast_if_bounded(zones), "user_tz", "left")
+             .join(broadcast_if_bounded(regions), "zone_region", "left")
              .select(valid_id(F.col("id")).alias("ok_id"), F.col("zone_region").isNotNull().alias("zoned"),
                      F.col("named").isNotNull().alias("named"),
                      (F.coalesce(F.size("hashtags"), F.lit(0)) > 0).alias("tagged")))

@@ -45,6 +45,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system. A file system that cannot be
+    reached raises, so a stored table is never taken for a missing one."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/postpulse/{name}-{uuid.uuid4().hex[:12]}"

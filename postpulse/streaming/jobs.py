@@ -11,20 +11,20 @@ No watermark is set anywhere: late posts count in their own period.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
 from postpulse.functions.calendar import hour_start, utc_month
+from postpulse.functions.lookup import broadcast_if_bounded
 from postpulse.operators import archive as A
 from postpulse.operators import posts as P
 from postpulse.operators import reports as R
 from postpulse.operators import scoring as S
 from postpulse.operators.posts import created_ms
 from postpulse.sources.sinks import write_parquet
-from postpulse.storage import ensure_checkpoint_dir
+from postpulse.storage import ensure_checkpoint_dir, path_exists
 
 POST_LINES = "archive STRING, member STRING, line_no INT, line STRING"
 
@@ -103,7 +103,7 @@ def hashtag_report_stream(spark: SparkSession, source: DataFrame, zone_regions:
     batch the whole (small) report is rewritten, which is idempotent on replay.
     Posts of earlier months update their month's row.
     """
-    lookup = F.broadcast(R.region_lookup(zone_regions, us_regions))
+    lookup = broadcast_if_bounded(R.region_lookup(zone_regions, us_regions))
     placed = source.join(lookup, "user_tz").withColumn("month", utc_month(F.col("created_ts")))
     occ = R.tag_occurrences(placed, "month", "region_id", "region_name", "tweet_rating")
     running = (occ.groupBy("hashtag", "month", "region_id", "region_name")
@@ -149,26 +149,32 @@ def hourly_activity(spark: SparkSession, sink: str) -> DataFrame:
 def ingest_hours(spark: SparkSession, lines: DataFrame, store: str, force: bool = False) -> None:
     """Add the hours of a batch of archive lines to the hourly store at ``store``.
 
-    Hours already in the store are skipped unless ``force``; a forced hour is
-    rewritten from its stored lines together with the new ones. The store's hour
-    folders are the record of hours written. Rows are checkpointed before the
-    write because a forced rewrite reads the files it replaces.
+    Hours already in the store are skipped unless ``force``. Their new lines wait
+    in the folder ``<store>-skipped``; a forced hour is rewritten from its stored
+    and waiting lines together with the batch's. The store's hour folders are the
+    record of hours written. Rows are checkpointed before the write because a
+    forced rewrite reads the files it replaces.
     """
     rows = A.hourly_lines(lines)
-    try:
-        stored = spark.read.parquet(store)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        written = stored.select(*A.STORE_KEYS).distinct()
+    skipped = f"{store.rstrip('/')}-skipped"
+
+    def kept(path: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    ensure_checkpoint_dir(spark)
+    if path_exists(spark, store):
+        rows = rows.checkpoint()
+        stored = kept(store)
         if force:
-            hours = rows.select(*A.STORE_KEYS).distinct()
-            old = stored.join(hours, A.STORE_KEYS, "left_semi").withColumn("archive", F.lit(""))
-            rows = A.hourly_lines(old.select("archive", "member", "line_no", "line")
-                                  .unionByName(lines.select("archive", "member", "line_no", "line")))
+            seen = stored.unionByName(kept(skipped)) if path_exists(spark, skipped) else stored
+            old = seen.join(rows.select(*A.STORE_KEYS).distinct(), A.STORE_KEYS, "left_semi")
+            rows = A.hourly_lines(old.unionByName(rows).select("archive", "member", "line_no", "line"))
         else:
+            written = stored.select(*A.STORE_KEYS).distinct()
+            late = (rows.join(written, A.STORE_KEYS, "left_semi")
+                    .join(stored, [*A.STORE_KEYS, "member", "line_no"], "left_anti"))
+            write_parquet(late.select(*rows.columns), skipped, A.STORE_KEYS, mode="append")
             rows = rows.join(written, A.STORE_KEYS, "left_anti")
-    ensure_checkpoint_dir(spark)
     write_parquet(rows.checkpoint().hint("rebalance", *A.STORE_KEYS), store, A.STORE_KEYS, dynamic=True)
 
 

@@ -83,7 +83,8 @@ def test_snapshot_upsert_of_two_batches_equals_one_pass(spark, tables_dir):
     first = D.latest_user_snapshot(raw.where("half = 0").drop("half"), timed_only=False)
     second = D.latest_user_snapshot(raw.where("half = 1").drop("half"), timed_only=False)
     whole = D.latest_user_snapshot(raw.drop("half"))
-    both = D.upsert_snapshot(first, second).where(F.col("last_ts").isNotNull())
+    parts = first.withColumn("batch", F.lit(0)).unionByName(second.withColumn("batch", F.lit(1)))
+    both = D.combine_snapshots(parts).where(F.col("last_ts").isNotNull())
     key = ["uid", "last_ts", "n_posts"]
     assert both.select(*key).exceptAll(whole.select(*key)).count() == 0
     assert whole.select(*key).exceptAll(both.select(*key)).count() == 0
@@ -92,9 +93,23 @@ def test_snapshot_upsert_of_two_batches_equals_one_pass(spark, tables_dir):
 def test_snapshot_table_upsert_by_batches(spark, tables_dir, tmp_path):
     raw = _raw(spark, tables_dir).withColumn("half", F.pmod(F.xxhash64("id", "text"), F.lit(2)))
     path = str(tmp_path / "snapshot")
-    J.snapshot_into(spark, path, raw.where("half = 0").drop("half"))
-    both = J.snapshot_into(spark, path, raw.where("half = 1").drop("half"))
+    J.snapshot_into(spark, path, raw.where("half = 0").drop("half"), batch=0)
+    J.snapshot_into(spark, path, raw.where("half = 1").drop("half"), batch=1)
+    # The second batch arrives again and replaces itself.
+    both = J.snapshot_into(spark, path, raw.where("half = 1").drop("half"), batch=1)
     whole = D.latest_user_snapshot(raw.drop("half"))
     key = ["uid", "last_ts", "n_posts"]
     assert both.select(*key).exceptAll(whole.select(*key)).count() == 0
     assert whole.select(*key).exceptAll(both.select(*key)).count() == 0
+
+
+def test_small_update_over_a_table_with_repeated_ids(spark, tables_dir, tmp_path):
+    def t(name):
+        return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    stored, few = t("scored_posts"), t("raw_posts").limit(3)
+    assert stored.count() > stored.select("id").distinct().count()
+    ensure_checkpoint_dir(spark)
+    few = few.checkpoint()
+    merged = J.merge_posts_into(spark, str(tmp_path / "store"), stored, few, t("lexicon"))
+    ids = stored.select("id").union(S.score_posts(P.clean_posts(few), t("lexicon")).select("id")).distinct()
+    assert merged.count() == merged.select("id").distinct().count() == ids.count()

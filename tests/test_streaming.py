@@ -135,3 +135,17 @@ def test_score_stream_from_json_files(spark, tables_dir, tmp_path):
     source = S.read_json_stream(spark, landing, "*.json.bz2", files_per_batch=1)
     S.score_raw_posts_stream(spark, source, lexicon, sink, ck)
     same_rows(S.read_batches(spark, sink), J.score_raw_posts(spark, tables_dir))
+
+
+def test_forced_ingest_uses_lines_skipped_before(spark, tmp_path):
+    # Made-up lines of one hour, arriving in three batches.
+    def batch(*numbers):
+        rows = [("a.tar", "2017/11/03/14/05_s000.json.bz2", n, f"line {n}") for n in numbers]
+        return spark.createDataFrame(rows, S.POST_LINES)
+    store = str(tmp_path / "store")
+    S.ingest_hours(spark, batch(1, 2, 3), store)
+    S.ingest_hours(spark, batch(4, 5, 6), store)
+    S.ingest_hours(spark, batch(4, 5, 6), store)
+    assert spark.read.parquet(store).count() == 3
+    S.ingest_hours(spark, batch(7, 8, 9), store, force=True)
+    assert sorted(r.line_no for r in spark.read.parquet(store).collect()) == list(range(1, 10))
