@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postpulse.llm.hashing import word_hashes
 
@@ -88,15 +88,20 @@ def posterior_of_patterns(patterns: np.ndarray, counts: np.ndarray, rounds: int
     return belief
 
 
+def _joined_votes(text: str) -> str:
+    return ",".join(map(str, votes(text)))
+
+
 @F.pandas_udf(StringType())
 def _pattern(text: pd.Series) -> pd.Series:
-    return text.fillna("").map(lambda t: ",".join(map(str, votes(t))))
+    return text.fillna("").map(_joined_votes)
 
 
-@F.udf(VectorUDT())
-def _features(text: str | None):
+# One function for both parts, so that a task needs one Python process.
+@F.udf(StructType([StructField("features", VectorUDT()), StructField("pattern", StringType())]))
+def _example(text: str | None):
     found, counts = np.unique(trigrams(text or ""), return_counts=True)
-    return Vectors.sparse(FEATURES, found, counts / counts.sum())
+    return Vectors.sparse(FEATURES, found, counts / counts.sum()), _joined_votes(text or "")
 
 
 def label_patterns(documents: DataFrame) -> dict[str, float]:
@@ -123,8 +128,9 @@ def train_scorer(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> tu
         return None
     share = min(1.0, training_rows / max(1, documents.count()))
     chosen = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    belief = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in posterior.items()))[_pattern("text")]
-    ready = (chosen.select(_features("text").alias("features"), belief.alias("belief")).checkpoint()
+    belief = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in posterior.items()))[F.col("example.pattern")]
+    ready = (chosen.select(_example("text").alias("example")).checkpoint()
+             .select("example.features", belief.alias("belief"))
              .select("features", F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("belief").alias("weight")),
                                                    F.struct(F.lit(0.0).alias("label"), (1 - F.col("belief")).alias("weight")))).alias("target"))
              .select("features", "target.*").where("weight > 0.001"))
