@@ -90,6 +90,19 @@ def clean_posts_from_lines(lines: DataFrame, single_copies: bool = False) -> Dat
     return one_copy(packed, "c").select("c.*")
 
 
+def deleted_ids(lines: DataFrame) -> DataFrame:
+    """The distinct post ids (``id``) that delete notices among the lines of ``.bz2`` members name."""
+    notice = F.from_json(F.col("line"), "delete STRUCT<status: STRUCT<id: BIGINT>>")
+    named = member_keys(lines).select("line", notice.getField("delete").getField("status").getField("id").alias("id"))
+    is_notice = line_class(F.col("line"), F.lit(None).cast("string")) == "notice"
+    return named.where(F.col("id").isNotNull() & is_notice).select("id").distinct()
+
+
+def without_posts(posts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``posts`` whose ``id`` is not among ``ids``."""
+    return posts.join(ids, "id", "left_anti").select(*posts.columns)
+
+
 def quarantine_lines(lines: DataFrame, single_copies: bool = False) -> DataFrame:
     """Lines of ``.bz2`` members that cannot become clean posts, with the reason
     ('broken', 'notice', 'no_lang', 'not_english'), one row per (member, line_no).

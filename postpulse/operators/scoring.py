@@ -101,6 +101,24 @@ def unrated_tokens(posts: DataFrame, lexicon: DataFrame, k: int = 100) -> DataFr
                       "token", "n")
 
 
+def suggested_ratings(posts: DataFrame, lexicon: DataFrame, min_posts: int = 10) -> DataFrame:
+    """Ratings for words the lexicon lacks: the mean rating of the posts using them.
+
+    Posts count where the lexicon rates at least one text token. A word needs a
+    letter and ``min_posts`` such posts, each counting once however often it
+    holds the word. The posts must come straight from a table (see :func:`row_key`).
+    """
+    words = broadcast_if_bounded(lexicon.select(F.col("word").alias("token"), "rating"))
+    tokens = posts.select(row_key(), "text").select("row_key", F.explode(word_tokens(F.col("text"))).alias("token"))
+    unrated = F.when(F.col("rating").isNull() & F.col("token").rlike(r"\p{L}"), F.col("token"))
+    per_post = (tokens.join(words, "token", "left").groupBy("row_key")
+                .agg(F.avg("rating").alias("post_rating"), F.collect_set(unrated).alias("unrated")))
+    return (per_post.where(F.col("post_rating").isNotNull())
+            .select("post_rating", F.explode("unrated").alias("token"))
+            .groupBy("token").agg(F.count("*").alias("n_posts"), F.avg("post_rating").alias("rating"))
+            .where(F.col("n_posts") >= min_posts))
+
+
 def unmatchable_entries(lexicon: DataFrame) -> DataFrame:
     """Lexicon entries that tokenising can never produce, with the first reason:
     'empty', 'space', 'punctuation' (ASCII punctuation or control) or 'upper_case'."""

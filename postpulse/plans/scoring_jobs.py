@@ -72,6 +72,12 @@ def top_unrated_tokens(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
     return S.unrated_tokens(P.clean_posts(t.raw_posts), t.lexicon, k)
 
 
+def suggest_word_ratings(spark: SparkSession, tables_dir: str, min_posts: int = 10) -> DataFrame:
+    """Ratings for words the lexicon lacks, from the sentiment of the clean posts that use them."""
+    t = Tables(spark, tables_dir)
+    return S.suggested_ratings(P.clean_posts(t.raw_posts), t.lexicon, min_posts)
+
+
 def unmatchable_lexicon_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon entries that can never match a token."""
     return S.unmatchable_entries(Tables(spark, tables_dir).lexicon)
@@ -288,6 +294,16 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, token) AS INTEGER) AS rank, toke
 FROM c ORDER BY n DESC, token LIMIT 100
 """
 
+SUGGEST_WORD_RATINGS_SQL = f"""
+WITH posts AS (SELECT row_number() OVER () AS row_key, text FROM ({P.CLEAN_POSTS_FROM_RAW_SQL})),
+tok AS (SELECT row_key, unnest({S.DUCKDB_TOKENS.format(col='text')}) AS token FROM posts),
+rated AS (SELECT row_key, avg(rating) AS post_rating FROM tok JOIN lexicon ON token = word GROUP BY row_key)
+SELECT token, count(*) AS n_posts, avg(post_rating) AS rating
+FROM (SELECT DISTINCT row_key, token FROM tok) JOIN rated USING (row_key)
+WHERE token NOT IN (SELECT word FROM lexicon) AND regexp_matches(token, '\\p{{L}}')
+GROUP BY token HAVING count(*) >= 10
+"""
+
 UNMATCHABLE_LEXICON_ENTRIES_SQL = """
 SELECT word, rating,
        CASE WHEN word = '' THEN 'empty' WHEN contains(word, ' ') THEN 'space'

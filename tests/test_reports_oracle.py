@@ -15,6 +15,7 @@ UNORDERED = [
     ("score_raw_posts", J.SCORE_RAW_POSTS_SQL),
     ("invalid_id_posts", J.INVALID_ID_POSTS_SQL),
     ("lexicon_word_hits", J.LEXICON_WORD_HITS_SQL),
+    ("suggest_word_ratings", J.SUGGEST_WORD_RATINGS_SQL),
     ("unmatchable_lexicon_entries", J.UNMATCHABLE_LEXICON_ENTRIES_SQL),
     ("hashtag_sentiment", J.HASHTAG_SENTIMENT_SQL),
     ("topic_sentiment", J.TOPIC_SENTIMENT_SQL),
