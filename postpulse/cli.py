@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from postpulse.sources.sinks import write_delimited
 
 JOB_MODULES = ["scoring_jobs", "record_jobs", "archive_jobs", "history_jobs", "estimate_jobs",
-               "model_jobs", "compare_jobs", "stream_jobs"]
+               "model_jobs", "compare_jobs", "stream_jobs", "trend_jobs", "withdraw_jobs"]
 
 
 def find_job(name: str):

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 def duplicate_posts(raw: DataFrame) -> DataFrame:
     """Ids on two or more rows: rows per id and distinct versions among them
     (every column compared, nested fields and list order included, null equal
-    to null). One shuffle on id; identical copies collapse map-side."""
+    to null). Ids are counted first, so only repeated posts are compared whole."""
     others = [c for c in raw.columns if c != "id"]
-    return (raw.groupBy("id")
-            .agg(F.count("*").alias("n_rows"), F.countDistinct(F.struct(*others)).alias("n_versions"))
-            .where(F.col("n_rows") >= 2))
+    repeated = raw.groupBy("id").count().where(F.col("count") >= 2).select("id")
+    return (raw.join(repeated, "id", "left_semi").groupBy("id")
+            .agg(F.count("*").alias("n_rows"), F.countDistinct(F.struct(*others)).alias("n_versions")))
 
 
 def most_advanced(raw: DataFrame) -> DataFrame:

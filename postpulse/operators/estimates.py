@@ -19,13 +19,13 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_users_by_hashtag(scored: DataFrame, rsd: float = DISTINCT_RSD, method: str = "sketch") -> DataFrame:
-    """Estimated distinct authors per lower-cased hashtag and UTC month.
+def distinct_users_by_hashtag(scored: DataFrame, rsd: float = DISTINCT_RSD, method: str = "exact") -> DataFrame:
+    """Distinct authors per lower-cased hashtag and UTC month.
 
-    ``method='sketch'`` merges HyperLogLog++ sketches (one shuffle of fixed-size
-    buffers per group and task). ``method='exact'`` counts exactly in two phases
-    (distinct (tag, month, author) triples, then counts); with a very long tail
-    of rare tags it moves fewer bytes than one full sketch per rare group.
+    ``method='exact'`` counts in two phases (distinct (tag, month, author)
+    triples, then counts). ``method='sketch'`` estimates by HyperLogLog++; each
+    group and task shuffles a full-size sketch, which pays only where most tags
+    have many thousands of authors.
     """
     occ = tag_occurrences(scored.withColumn("month", utc_month(F.col("created_ts"))), "uid", "month")
     if method == "exact":

@@ -180,11 +180,12 @@ def user_month_activity(scored: DataFrame) -> DataFrame:
 def hashtag_cooccurrence(scored: DataFrame) -> DataFrame:
     """Posts holding each unordered pair of different lower-cased tags
     (``tag_a < tag_b``). Pairs are formed inside each post's own tag set."""
-    tags = F.array_sort(F.array_distinct(F.filter(lower_tags(F.col("hashtags")), lambda t: t.isNotNull())))
+    distinct = F.array_sort(F.array_distinct(F.filter(lower_tags(F.col("hashtags")), lambda t: t.isNotNull())))
+    tags = F.col("tags")
     pairs = F.flatten(F.transform(
         tags, lambda a, i: F.transform(F.slice(tags, i + 2, F.greatest(F.size(tags) - i - 1, F.lit(0))),
                                         lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    return (scored.where(F.size("hashtags") > 1).select(F.inline(pairs))
+    return (scored.where(F.size("hashtags") > 1).select(distinct.alias("tags")).select(F.inline(pairs))
             .groupBy("tag_a", "tag_b").agg(F.count("*").alias("n_posts")))
 
 

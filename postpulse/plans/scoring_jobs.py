@@ -15,7 +15,7 @@ from postpulse.operators import scoring as S
 from postpulse.plans.common import Tables, store
 from postpulse.schemas import CLEAN_COLUMNS, SCORED_COLUMNS
 from postpulse.sources.sinks import delimited_line, write_delimited, write_text_lines
-from postpulse.sources.text import read_features
+from postpulse.sources.text import read_features, read_report
 from postpulse.storage import run_folder
 
 
@@ -107,6 +107,11 @@ def search_hashtag(spark: SparkSession, tables_dir: str, hashtag: str = "bitcoin
     return R.search_hashtag(hashtag_sentiment(spark, tables_dir), hashtag)
 
 
+def search_stored_report(spark: SparkSession, report_path: str, hashtag: str = "bitcoin") -> DataFrame:
+    """Look one hashtag up in a hashtag report stored earlier at ``report_path``."""
+    return R.search_hashtag(read_report(spark, report_path), hashtag)
+
+
 def hashtag_counts(spark: SparkSession, tables_dir: str, above: int = 100) -> DataFrame:
     """Hashtags used more than ``above`` times, most frequent first."""
     return R.hashtag_counts(Tables(spark, tables_dir).scored_posts, above)

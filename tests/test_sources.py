@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import archive as A
 from postpulse.operators import records as RC
+from postpulse.plans import scoring_jobs
 from postpulse.sources import files, text
 from postpulse.sources.sinks import write_delimited
 from postpulse.schemas import CLEAN_POST
@@ -155,3 +156,24 @@ def test_failed_read_of_an_archive_is_not_taken_for_damage():
 
     with pytest.raises(files.StorageError):
         files._Raw(Broken()).read(10)
+
+
+def test_lookup_readers(spark, tmp_path):
+    for name, content in (("lexicon", "good\t3\n\"quoted\t-2\n"), ("valences", "good\t1.9\n"), ("regions", "1,West\n"),
+                          ("zones", "Pacific Time (US & Canada),1\n")):
+        (tmp_path / name).write_text(content)
+
+    def rows(read, name):
+        return [tuple(r) for r in read(spark, str(tmp_path / name)).collect()]
+
+    assert rows(text.read_lexicon, "lexicon") == [("good", 3), ('"quoted', -2)]
+    assert rows(text.read_valences, "valences") == [("good", 1.9)]
+    assert rows(text.read_regions, "regions") == [(1, "West")]
+    assert rows(text.read_zone_map, "zones") == [("Pacific Time (US & Canada)", 1)]
+
+
+def test_search_in_a_report_stored_earlier(spark, data_root, tmp_path):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    scoring_jobs.hashtag_sentiment(spark, tables_dir).write.parquet(str(tmp_path / "report"))
+    found = scoring_jobs.search_stored_report(spark, str(tmp_path / "report")).collect()
+    assert found and found == scoring_jobs.search_hashtag(spark, tables_dir).collect()
