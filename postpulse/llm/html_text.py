@@ -26,6 +26,8 @@ IMPLIED_END = {
     "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"tbody", "tr", "td", "th"}, {"table"}),
     "option": ({"option"}, {"select"}),
 } | {tag: ({"p"}, {"td", "th", "li", "div", "table", "button"}) for tag in BLOCK - {"html", "body", "li", "dt", "dd", "tr", "thead", "tbody", "tfoot", "caption"}}
+# Any other opening tag, or visible text, ends an open head.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\n\f\r]+")
 
@@ -56,7 +58,13 @@ class TreeBuilder(HTMLParser):
                 if tags == {"p"}:
                     return
 
+    def _end_head(self) -> None:
+        if self._open[-1].tag == "head":
+            self._open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
         element = Element(tag, dict(attrs))
@@ -74,6 +82,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if SPACES.sub("", data):
+            self._end_head()
         self._open[-1].children.append(data)
 
 

@@ -147,6 +147,12 @@ def test_page_layout():
     assert html_text.page_text(None) == "" and html_text.page_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("start", ["<body>", "<p>", "", "</head>", "</head><body>"])
+def test_a_head_may_lack_its_end_tag(start):
+    page = f"<html><head>\n<meta charset=utf-8><title>T</title><style>p {{}}</style><script>x()</script>\n{start}All <b>text</b>"
+    assert html_text.page_text(page) == "All text"
+
+
 def test_licence_inheritance(spark):
     files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "print"), ("d/y.py", None),
                                    ("a/b/z.py", "x\nLicensed under CC BY-NC 4.0.\ny"), (None, "")], "path string, text string")
