@@ -22,12 +22,14 @@ BLOCK = PARAGRAPH | frozenset("html body div article section nav header footer m
 # An opening tag ends the open elements named here, unless one of the second set lies between.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"tbody", "tr", "td", "th"}, {"table"}),
+    "td": ({"td", "th", "caption", "colgroup"}, {"tr", "table"}), "th": ({"td", "th", "caption", "colgroup"}, {"tr", "table"}),
+    "tr": ({"tr", "td", "th", "caption", "colgroup"}, {"table"}),
     "option": ({"option"}, {"select"}),
 } | {tag: ({"p"}, {"td", "th", "li", "div", "table", "button"}) for tag in BLOCK - {"html", "body", "li", "dt", "dd", "tr", "thead", "tbody", "tfoot", "caption"}}
 # Any other opening tag, or visible text, ends an open head.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
+TABLE_PARTS = frozenset("caption colgroup thead tbody tfoot".split())
+IMPLIED_END |= {tag: (TABLE_PARTS | {"tr", "td", "th"}, {"table"}) for tag in TABLE_PARTS}
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 SPACES = re.compile(r"[ \t\n\f\r]+")
 
@@ -67,6 +69,8 @@ class TreeBuilder(HTMLParser):
             self._end_head()
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
+        if tag in ("td", "th") and self._open[-1].tag in ("table", "thead", "tbody", "tfoot"):
+            self.handle_starttag("tr", [])
         element = Element(tag, dict(attrs))
         self._open[-1].children.append(element)
         if tag not in VOID:

@@ -153,6 +153,17 @@ def test_a_head_may_lack_its_end_tag(start):
     assert html_text.page_text(page) == "All text"
 
 
+@pytest.mark.parametrize("table, text", [
+    ("<td>text</td>", "text"),
+    ("<tr><td>a</td></tr><td>b</td></tr>", "a\nb"),
+    ("<tbody><td>a<td>b<tbody><th>c", "a | b\nc"),
+    ("<colgroup><col><tr><td>a</td></tr>", "a"),
+    ("<thead><tr><th>a<tfoot><tr><td>b<table><td>c</table>", "a\nb\n\nc"),
+])
+def test_table_cells_may_lack_their_row(table, text):
+    assert html_text.page_text(f"<table>{table}</table>") == text
+
+
 def test_licence_inheritance(spark):
     files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "print"), ("d/y.py", None),
                                    ("a/b/z.py", "x\nLicensed under CC BY-NC 4.0.\ny"), (None, "")], "path string, text string")
