@@ -15,7 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript head title meta link svg math iframe object audio video canvas select datalist".split())
+HIDDEN = frozenset("script style template noscript head title meta link iframe object audio video canvas datalist".split())
+# Parts of drawings and formulas that are described or defined there, but not drawn.
+UNDRAWN = frozenset("annotation annotation-xml mphantom defs desc metadata symbol clippath mask pattern marker".split())
 PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCK = PARAGRAPH | frozenset("html body div article section nav header footer main aside address form fieldset li dt dd tr "
                               "caption thead tbody tfoot figcaption details summary hr".split())
@@ -24,7 +26,8 @@ IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th", "caption", "colgroup"}, {"tr", "table"}), "th": ({"td", "th", "caption", "colgroup"}, {"tr", "table"}),
     "tr": ({"tr", "td", "th", "caption", "colgroup"}, {"table"}),
-    "option": ({"option"}, {"select"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+    "select": ({"select"}, {"table"}), "input": ({"select"}, {"table"}), "textarea": ({"select"}, {"table"}),
 } | {tag: ({"p"}, {"td", "th", "li", "div", "table", "button"}) for tag in BLOCK - {"html", "body", "li", "dt", "dd", "tr", "thead", "tbody", "tfoot", "caption"}}
 # Any other opening tag, or visible text, ends an open head.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
@@ -64,6 +67,15 @@ class TreeBuilder(HTMLParser):
         if self._open[-1].tag == "head":
             self._open.pop()
 
+    def _in_drawing(self) -> bool:
+        """Whether the open element is, or belongs to, a drawing or formula rather than to a page part inside one."""
+        for element in reversed(self._open):
+            if element.tag in ("svg", "math"):
+                return True
+            if element.tag in BLOCK or element.tag == "foreignobject":
+                return False
+        return False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self._end_head()
@@ -72,12 +84,18 @@ class TreeBuilder(HTMLParser):
         if tag in ("td", "th") and self._open[-1].tag in ("table", "thead", "tbody", "tfoot"):
             self.handle_starttag("tr", [])
         element = Element(tag, dict(attrs))
+        if tag in UNDRAWN and self._in_drawing():
+            element.attributes["hidden"] = None
+        elif tag in ("text", "mtd") and self._in_drawing():  # drawn apart from what comes before
+            self._open[-1].children.append(" ")
         self._open[-1].children.append(element)
         if tag not in VOID:
             self._open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and self._in_drawing():  # elsewhere the slash has no meaning
+            self._open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -165,6 +183,23 @@ def _is_grid(table: Element) -> bool:
     return True
 
 
+def _shown_options(select: Element) -> list[Element]:
+    """All options of a list box; of a menu the one chosen last, else the first that can be chosen."""
+    options, waiting = [], [(select, False)]
+    while waiting:
+        element, disabled = waiting.pop()
+        disabled |= element is not select and "disabled" in element.attributes
+        if element.tag == "option":
+            options.append((element, disabled))
+        else:
+            waiting.extend((c, disabled) for c in reversed(element.children) if isinstance(c, Element))
+    size = re.match(r"\s*\+?(\d+)", select.attributes.get("size") or "")
+    if "multiple" in select.attributes or size and int(size[1]) > 1:
+        return [option for option, _ in options if is_visible(option)]
+    chosen = [option for option, _ in options if "selected" in option.attributes]
+    return chosen[-1:] or [option for option, disabled in options if not disabled][:1]
+
+
 def render(root: Element) -> str:
     """The visible text under an element. The walk keeps its own stack, so nesting of any depth is safe."""
     page, steps, lists = Page(), [(root, False)], []
@@ -195,6 +230,11 @@ def render(root: Element) -> str:
                 page.write(" | ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip(), keep_spaces=True)
             page.break_lines(2)
             continue
+        elif tag == "select":
+            for i, option in enumerate(_shown_options(node)):
+                page.break_lines(min(i, 1))
+                page.write(option.attributes.get("label") or render(_as_block(option)))
+            continue
         elif tag in ("ul", "ol"):
             lists.append([tag, 0])
         elif tag == "li":

@@ -164,6 +164,20 @@ def test_table_cells_may_lack_their_row(table, text):
     assert html_text.page_text(f"<table>{table}</table>") == text
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>", "x=2"),
+    ("<svg><title>t</title><defs/><desc>d</desc><metadata>m</metadata><g><text>Jan</text><text>Feb</text></g></svg>", "Jan Feb"),
+    ("<svg><defs><text>no</text></defs><foreignObject><div>yes<br/></div></foreignObject></svg>", "yes"),
+    ("<select><option>a<option selected>b<option>c</select>", "b"),
+    ("<select><option disabled>a<optgroup label=g><option>b</optgroup></select>", "b"),
+    ("<select disabled><option>a<option>b</select>", "a"),
+    ("<select multiple><option>a<option>b</select>", "a\nb"),
+    ("<select></select><desc>d</desc>", "d"),
+])
+def test_formulas_drawings_and_menus_show_their_text(part, text):
+    assert html_text.page_text(f"so {part} holds").replace("\n", " ") == f"so {text} holds".replace("\n", " ")
+
+
 def test_licence_inheritance(spark):
     files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "print"), ("d/y.py", None),
                                    ("a/b/z.py", "x\nLicensed under CC BY-NC 4.0.\ny"), (None, "")], "path string, text string")
