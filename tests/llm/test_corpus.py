@@ -186,6 +186,41 @@ def test_licence_inheritance(spark):
                    "a/b/z.py": ("CC-BY-NC-4.0", None), None: (None, None)}
 
 
+GNU_HEADER = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version."""
+CC_NOTICE = "This work is licensed under a Creative Commons Attribution{} International License."
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+
+2. Redistributions in binary form must reproduce the above copyright notice.
+"""
+ISC = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+
+
+@pytest.mark.parametrize("text, license", [
+    ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+    (CC_NOTICE.format(" 4.0"), "CC-BY-4.0"), (CC_NOTICE.format("-NonCommercial 4.0"), "CC-BY-NC-4.0"),
+    (CC_NOTICE.format("-ShareAlike 4.0"), "CC-BY-SA-4.0"), (CC_NOTICE.format("-NoDerivatives 4.0"), "CC-BY-ND-4.0"),
+    (CC_NOTICE.format("-NonCommercial-ShareAlike 4.0"), "CC-BY-NC-SA-4.0"),
+    (CC_NOTICE.format("-NonCommercial-NoDerivatives 4.0"), "CC-BY-NC-ND-4.0"),
+    ("Creative Commons Legal Code\n\nCC0 1.0 Universal", "CC0-1.0"), ("Released under CC0.", "CC0-1.0"),
+    (GNU_HEADER.format("", 2), "GPL-2.0"), (GNU_HEADER.format("", 3), "GPL-3.0"), (GNU_HEADER.format("Lesser ", 2.1), "LGPL-2.1"),
+    (GNU_HEADER.format("Lesser ", 3), "LGPL-3.0"), (GNU_HEADER.format("Affero ", 3), "AGPL-3.0"),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991", "GPL-2.0"), ("Licensed under the GPL.", "GPL"),
+    (BSD, "BSD-2-Clause"), (BSD + "\n3. Names may not be used to endorse or promote products.", "BSD-3-Clause"),
+    (ISC + ", provided that the above\ncopyright notice appears in all copies.", "ISC"), (ISC + ".", "0BSD"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("Released under the MIT License.", "MIT"), ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    ("SPDX-License-Identifier: MPL-2.0", "MPL-2.0"), ("Released under the Unheard-of License.", None),
+])
+def test_each_licence_is_named_by_its_version_and_variant(text, license):
+    assert licenses.NoticeIndex(licenses.NOTICES, {}, 1000).best(f"Some words.\n\n{text}\n\nMore words.", 0.7)[0] == license
+
+
 def test_quality_agrees_with_held_out_labels(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").withColumnRenamed("quality", "good")
