@@ -3,7 +3,7 @@
 Vectors with equal labels are dealt into shards, and each shard gets a
 navigable graph. Every vector then searches every shard of its label. Beams that
 fill up with links are widened, and all beams are widened until an audit
-against brute force finds no link missing. Links are verified by cosine in
+against brute force, of vectors drawn beforehand, finds no link missing. Links are verified by cosine in
 double precision and joined into components.
 """
 
@@ -21,6 +21,7 @@ from postpulse.llm.vector_graph import SmallWorldGraph
 
 SHARD_ROWS = 10_000
 FIRST_BEAM = 16
+# Vectors with links that an audit must hold; where a shard has fewer, all its vectors are compared.
 AUDITED = 256
 
 
@@ -40,6 +41,23 @@ def build_shard(table: pa.Table) -> pa.Table:
         "widths": pa.array([[level.shape[1] for level in graph.levels]], pa.list_(pa.int32()))})
 
 
+def compare_sample(exact: np.ndarray, queries: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows drawn at random until ``AUDITED`` of them have links, their numbers of links, and pairs that may be links."""
+    order = np.random.default_rng(len(queries)).permutation(len(queries))
+    itself = int(queries is exact)
+    counts, pairs, linked, end = [], [], 0, 0
+    while end < len(order) and linked < AUDITED:
+        rows = order[end:end + AUDITED]
+        cosines = queries[rows] @ exact.T
+        counts.append((cosines >= least_cosine + 1e-12).sum(axis=1))
+        row, node = np.nonzero(cosines >= least_cosine - 1e-9)
+        pairs.append((rows[row], node))
+        linked += int((counts[-1] > itself).sum())
+        end += len(rows)
+    query, node = (np.concatenate(part) for part in zip(*pairs))
+    return order[:end], np.concatenate(counts), query, node
+
+
 def find_links(graph: SmallWorldGraph, exact: np.ndarray, queries: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query row, graph node) whose cosine is at least ``least_cosine``.
 
@@ -48,10 +66,11 @@ def find_links(graph: SmallWorldGraph, exact: np.ndarray, queries: np.ndarray, l
     """
     own = queries is exact
     coarse = queries.astype(np.float32)
-    audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
+    audit, wanted, *compared = compare_sample(exact, queries, least_cosine)
+    complete = len(audit) == len(queries)
     beam = FIRST_BEAM
     while True:
-        width, rows, found = beam, np.arange(len(queries)), []
+        width, rows, found = beam, np.arange(0 if complete else len(queries)), [compared] if complete else []
         while len(rows):
             width = min(width, len(exact))
             ids, sims = graph.search(coarse[rows], width)
@@ -67,10 +86,7 @@ def find_links(graph: SmallWorldGraph, exact: np.ndarray, queries: np.ndarray, l
             itself = np.arange(len(queries))
             both = np.unique(np.concatenate((query * len(exact) + node, node * len(exact) + query, itself * (len(exact) + 1))))
             query, node = np.divmod(both, len(exact))
-        linked = np.unique(query)
-        audit = np.union1d(audited, linked[np.unique(np.linspace(0, len(linked) - 1, AUDITED).astype(int))] if len(linked) else linked)
-        wanted = (queries[audit] @ exact.T >= least_cosine + 1e-12).sum(axis=1)
-        if beam >= len(exact) or (np.bincount(query, minlength=len(queries))[audit] >= wanted).all():
+        if complete or beam >= len(exact) or (np.bincount(query, minlength=len(queries))[audit] >= wanted).all():
             return query, node
         beam *= 4
 

@@ -128,6 +128,22 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
 
 
+def test_links_of_few_vectors_are_not_lost():
+    class Blind:
+        """A graph whose search reaches no near vector."""
+
+        def search(self, queries, width):
+            return np.zeros((len(queries), width), dtype=int), np.full((len(queries), width), -1.0)
+
+    vectors = np.random.default_rng(3).normal(size=(3000, 32))
+    vectors[[8, 1000]] = vectors[[5, 2000]] + 0.01
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    query, node = vector_dedup.find_links(Blind(), vectors, vectors, 0.93)
+    assert {(q, n) for q, n in zip(query.tolist(), node.tolist()) if q != n} == {(5, 8), (8, 5), (1000, 2000), (2000, 1000)}
+    query, node = vector_dedup.find_links(Blind(), vectors[:1500], vectors[1500:], 0.93)
+    assert (query.tolist(), node.tolist()) == ([500], [1000])
+
+
 def test_chat_escapes_and_spans(spark):
     draw = random.Random(6)
     for _ in range(5000):
