@@ -58,7 +58,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sign(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (digest of the set), ``bands`` and ``sketch`` (a byte per value)."""
+    """``doc_id``, ``text_key``, ``n_shingles``, ``set_key`` (digest of the set), ``bands`` and ``sketch`` (a byte per value)."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,11 +73,11 @@ def _sign(documents: DataFrame, shingle_words: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS),
                                              pa.array(np.concatenate(bands).view(np.int64) if bands else [], pa.int64()))
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), lists,
-                                   pa.array(sketches, pa.binary())],
-                                  names=["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+                                   pa.array(sketches, pa.binary()), batch.column(2)],
+                                  names=["doc_id", "n_shingles", "set_key", "bands", "sketch", "text_key"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary")
+    return documents.select(F.col("doc_id").cast("long"), "text", F.md5("text")).mapInArrow(
+        sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary, text_key string")
 
 
 def _with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +154,7 @@ def confirmed_links(docs: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray]
 
 
 def _confirm(groups: DataFrame, documents: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """Links ``(a, b)`` that hold on full sets, within groups ``(doc_id, set_key, component)``.
+    """Links ``(a, b)`` that hold on full sets, between nodes of groups ``(doc_id, set_key, node, component)``.
 
     A group beyond ``BLOCK`` documents is cut into blocks, and each pair of
     blocks is confirmed by a task of its own.
@@ -162,59 +162,73 @@ def _confirm(groups: DataFrame, documents: DataFrame, shingle_words: int, least_
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py() or "", shingle_words).tobytes() for text in batch.column(3)]
+            found = [shingle_set(text.as_py() or "", shingle_words).tobytes() for text in batch.column(4)]
             same = [hashlib.blake2b(s, digest_size=16).digest() == k.as_py() for s, k in zip(found, batch.column(1))]
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(found, pa.binary())],
-                                  names=["doc_id", "component", "shingles"]).filter(pa.array(same, pa.bool_()))
+            yield pa.record_batch([batch.column(2), batch.column(3), pa.array(found, pa.binary())],
+                                  names=["node", "component", "shingles"]).filter(pa.array(same, pa.bool_()))
 
     def confirm(table: pa.Table) -> pa.Table:
-        docs = table["doc_id"].to_numpy()
+        docs = table["node"].to_numpy()
         least = confirmed_links(docs, table["block"].to_numpy(),
                                 [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()], least_percent)
         return pa.table({"a": docs[least < docs], "b": least[least < docs]})
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     members = (groups.join(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-               .select("doc_id", "set_key", "component", "text")
-               .mapInArrow(sets, "doc_id long, component long, shingles binary").dropDuplicates(["doc_id"])
+               .select("doc_id", "set_key", "node", "component", "text")
+               .mapInArrow(sets, "node long, component long, shingles binary").dropDuplicates(["node"])
                .join(sizes, "component")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
+               .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int"))
                .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))))
     return (members.groupBy("component", F.least("block", "with"), F.greatest("block", "with"))
             .applyInArrow(lambda table: confirm(table), "a long, b long"))
 
 
+def _marked(documents: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
+    """The columns of ``near_duplicates``, and ``text_key``.
+
+    Each distinct set is a node of its own, since an id may stand on rows with different texts.
+    """
+    signed = _sign(documents, shingle_words).checkpoint()
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
+    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("least"))
+    alone = (filled.join(classes, "set_key").where("doc_id = least").dropDuplicates(["doc_id", "set_key"])
+             .select(F.monotonically_increasing_id().alias("node"), "doc_id", "set_key", "bands", "sketch").checkpoint())
+    banded = alone.select("node", F.explode("bands").alias("bucket"))
+    crowded = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    candidates = (banded.join(crowded, "bucket").join(alone.select("node", "sketch", F.xxhash64("set_key").alias("order")), "node")
+                  .select("bucket", "node", "sketch", "order").repartition("bucket")
+                  .sortWithinPartitions("bucket", F.xxhash64("bucket", "order")))
+    near = _with_heads(connected_components(candidates.mapInArrow(_with_leaders, "a long, b long")))
+    groups = alone.select("doc_id", "set_key", "node").join(near, "node")
+    linked = _with_heads(connected_components(_confirm(groups, documents, shingle_words, least_percent)))
+    members = linked.join(alone.select("node", "doc_id", "set_key"), "node")
+    firsts = members.groupBy("component").agg(F.min(F.struct("doc_id", "set_key")).alias("first"))
+    named = (classes.join(members.join(firsts, "component").select("set_key", "first"), "set_key", "left")
+             .select("set_key", F.coalesce("first.doc_id", "least").alias("component"), F.coalesce("first.set_key", "set_key").alias("first_key")))
+    grouped = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    return (signed.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left")
+            .select("doc_id", "text_key", "n_shingles", F.when(grouped, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
+                    (~grouped | (F.col("doc_id") == F.col("component")) & (F.col("set_key") == F.col("first_key"))).alias("kept")))
+
+
+def _with_heads(components: DataFrame) -> DataFrame:
+    """``node`` and ``component``, with a row for the node that names each component."""
+    return components.select("node", "component").union(components.select("component", "component").distinct())
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, least_percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     Documents are linked when their shingle sets share at least
     ``least_percent`` percent of their union. ``component_id`` is the smallest
-    ``doc_id`` reachable by links, and that document is kept. Null, empty and
+    ``doc_id`` reachable by links, and that document is kept; where the id stands
+    on several of the group's texts, one of them. Null, empty and
     blank texts have no shingles and link with nothing; a row without an id
     joins no group and is kept. Rows that repeat an id share its component when
     their sets are alike.
     """
-    signed = _sign(documents, shingle_words).checkpoint()
-    filled = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("least"))
-    alone = (filled.join(classes, "set_key").where("doc_id = least").dropDuplicates(["doc_id", "set_key"])
-             .select("doc_id", "set_key", "bands", "sketch").checkpoint())
-    banded = alone.select("doc_id", F.explode("bands").alias("bucket"))
-    crowded = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    candidates = (banded.join(crowded, "bucket").join(alone.select("doc_id", "sketch"), "doc_id")
-                  .select("bucket", "doc_id", "sketch").repartition("bucket")
-                  .sortWithinPartitions("bucket", F.xxhash64("bucket", "doc_id")))
-    near = connected_components(candidates.mapInArrow(_with_leaders, "a long, b long"))
-    heads = near.select("component").distinct()
-    grouped = near.union(heads.select("component", "component"))
-    groups = alone.select("doc_id", "set_key").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id")
-    linked = connected_components(_confirm(groups, documents, shingle_words, least_percent))
-    named = (classes.join(linked, F.col("least") == F.col("node"), "left")
-             .select("set_key", F.coalesce("component", "least").alias("component")))
-    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
-    return (signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _marked(documents, shingle_words, least_percent).drop("text_key")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, least_percent: int = 80) -> DataFrame:
@@ -223,8 +237,8 @@ def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, least_percent
     Rows that repeat a kept ``doc_id`` with the same text are reduced to one;
     rows without an id stay.
     """
-    dropped = (near_duplicates(documents, shingle_words, least_percent).where("not kept")
-               .select(F.col("doc_id").alias("dropped_id")).distinct())
-    kept = documents.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = (_marked(documents, shingle_words, least_percent).where("not kept")
+               .select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text")).distinct())
+    kept = documents.join(dropped, (F.col("doc_id") == F.col("dropped_id")) & (F.md5("text") == F.col("dropped_text")), "left_anti")
     numbered = kept.withColumn("_row", F.when(F.col("doc_id").isNull(), F.uuid()))
     return numbered.withColumn("_text_key", F.md5("text")).dropDuplicates(["doc_id", "_text_key", "_row"]).drop("_row", "_text_key")

@@ -60,6 +60,14 @@ def test_one_document_of_each_group_stays(documents):
     assert ids.count(0) == 1 and ids.count(None) == 1 and 8 not in ids and 16 not in ids
 
 
+def test_texts_that_share_an_id_are_told_apart(spark, texts):
+    unique, copied, other = texts[0], texts[1], texts[2]
+    rows = [(1, copied), (5, copied), (5, unique), (5, other), (7, texts[10])]  # the last is near to ``other``
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(r.doc_id, r.text) for r in near_dedup.keep_one_of_each(documents).collect()}
+    assert kept == {(1, copied), (5, unique), (5, other)}
+
+
 def test_benchmark_windows_and_short_items(spark, documents, texts):
     passage = texts[1].split()[50:75]
     items = spark.createDataFrame([(1, " ".join(passage)), (2, "One!"), (3, None), (4, "?"), (1, " ".join(passage))],
