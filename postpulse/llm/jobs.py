@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import (
-    decontaminate, html_text, mixing, near_dedup, quality, token_counts, token_files, vector_dedup,
+    decontaminate, filter_audit, html_text, mixing, near_dedup, phrases, quality, token_counts, token_files, url_filter,
+    vector_dedup,
 )
 from postpulse.sources.tables import load_table
 from postpulse.storage import ensure_checkpoint_dir, run_folder
@@ -76,3 +77,19 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     counted = token_counts.prefix_token_counts(_table(spark, tables_dir, "documents"), model)
     n_tokens = token_counts.total_tokens(F.col("prefix_tokens"))
     return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word sequences of each language that stand together far more often than their parts would by chance."""
+    return phrases.top_phrases(_table(spark, tables_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, step by step in every order."""
+    counts = filter_audit.failure_counts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return filter_audit.audit_orders(counts)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by rule or by the reputation of its host."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), _table(spark, tables_dir, "labels"))
