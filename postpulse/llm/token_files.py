@@ -12,6 +12,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,13 @@ from tokenizers import Tokenizer
 from postpulse.functions.lookup import broadcast_if_bounded
 from postpulse.llm.words import Remembered
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 STRIPE_BYTES = 16 * 1024 * 1024
 
+# Bounds on a task's memory: words that an encoder remembers (about 60 MB) and documents handed over at a time.
+WORDS_KEPT = 300_000
+BATCH_DOCUMENTS = 1000
+
 
 # A word of Latin letters, with the full stop or comma after it, and its letters' lower case.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
@@ -45,7 +50,7 @@ class WordEncoder:
         letters = {c: self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
         self._byte_letters = str.maketrans(letters)
         self._marks = {mark: self._whole_chain(mark) for mark in ("", ".", ",")}
-        self._words = Remembered(self._word)
+        self._words = Remembered(self._word, WORDS_KEPT)
         probe = "Some words\nand, Élan  more."
         if self.encode(probe) != self._whole_chain(probe):
             raise ValueError("the tokenizer must lower-case, drop white space and keep words apart")
@@ -66,6 +71,18 @@ class WordEncoder:
         return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside hand documents to Python at most ``BATCH_DOCUMENTS`` at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), BATCH_DOCUMENTS) if int(before) > 0 else BATCH_DOCUMENTS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
@@ -113,11 +130,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
                 yield packed(doc_ids, encoded)
 
     order = ["doc_id", "tie"]
-    (documents.select("doc_id", "text", F.xxhash64("text").alias("tie"))
-     .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-     .mapInArrow(encode, "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>")
-     .write.option("orc.bloom.filter.columns", "doc_id").option("orc.stripe.size", STRIPE_BYTES)
-     .option("compression", "zstd").orc(path))
+    with small_batches(documents.sparkSession):
+        (documents.select("doc_id", "text", F.xxhash64("text").alias("tie"))
+         .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+         .mapInArrow(encode, "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>")
+         .write.option("orc.bloom.filter.columns", "doc_id").option("orc.stripe.size", STRIPE_BYTES)
+         .option("compression", "zstd").orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

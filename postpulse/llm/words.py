@@ -40,14 +40,14 @@ def word_count(text: Column) -> Column:
 class Remembered(dict):
     """Results of a function of a word; starts afresh when full and keeps no very long word."""
 
-    def __init__(self, function: Callable[[str], bytes]):
+    def __init__(self, function: Callable[[str], bytes], entries: int = REMEMBERED):
         super().__init__()
-        self._function = function
+        self._function, self._entries = function, entries
 
     def __missing__(self, word: str) -> bytes:
         result = self._function(word)
         if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self._entries:
                 self.clear()
             self[word] = result
         return result
