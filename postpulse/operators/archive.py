@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions.calendar import day_bucket, epoch_hour_of_day, hour_index, month_name
 from postpulse.functions.json import is_one_json_object, top_level_keys
+from postpulse.functions.lookup import broadcast_if_bounded
 from postpulse.operators.posts import clean_posts, created_ms
 from postpulse.schemas import CLEAN_COLUMNS
 
@@ -21,6 +22,9 @@ MEMBER_PATH = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/[^/]*\.bz2\z"
 HOUR_KEYS = ["year", "month", "day", "hour"]
 STORE_KEYS = ["year", "month", "bucket", "day", "hour"]
 
+# Lines of one hour that a task takes, about.
+TASK_LINES = 5_000_000
+
 
 def _part(i: int) -> Column:
     return F.regexp_extract(F.col("member"), MEMBER_PATH, i)
@@ -144,11 +148,34 @@ def late_posts(lines: DataFrame) -> DataFrame:
         F.max("lag").cast("long").alias("max_lag_hours"))
 
 
-def hourly_lines(lines: DataFrame) -> DataFrame:
+def hours_to_split(lines: DataFrame, task_lines: int = TASK_LINES) -> DataFrame:
+    """The hours with more than ``task_lines`` lines, copies included, and in how many ``parts`` to store them."""
+    return (member_keys(lines.select("member")).groupBy(*STORE_KEYS).agg(F.ceil(F.count("*") / task_lines).alias("parts"))
+            .where("parts > 1"))
+
+
+def hourly_lines(lines: DataFrame, split: DataFrame | None = None) -> DataFrame:
     """Every line of a ``.bz2`` member, unchanged, once per (member, line_no), with
-    the store keys; the rows an hourly store holds."""
+    the store keys; the rows an hourly store holds.
+
+    The text is shuffled once, by hour, or for the hours in ``split`` (see
+    :func:`hours_to_split`) by hour and part: copies of a line share their member,
+    so each part drops its own copies and stands ready to be written.
+    """
     keyed = member_keys(lines)
-    return one_copy(keyed, *STORE_KEYS, "line")
+    part = F.lit(0).cast("long")
+    if split is not None:
+        keyed = keyed.join(broadcast_if_bounded(split), STORE_KEYS, "left")
+        part = F.pmod(F.xxhash64("member"), F.coalesce("parts", F.lit(1)))
+    dealt = keyed.withColumn("part", part).repartition(*STORE_KEYS, "part")
+    return (dealt.groupBy(*STORE_KEYS, "part", "member", "line_no").agg(F.min(F.struct("archive", "line")).alias("copy"))
+            .select("member", "line_no", "copy.archive", *STORE_KEYS, "copy.line"))
+
+
+def indexed_members(index: DataFrame) -> DataFrame:
+    """``(archive, member, start, size)`` of the ``.bz2`` members that lie whole in their archive."""
+    return (index.where(F.col("reason").isNull() & F.col("member").rlike(MEMBER_PATH))
+            .select("archive", "member", "start", "size"))
 
 
 def archive_lines(scan: DataFrame) -> DataFrame:

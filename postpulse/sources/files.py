@@ -1,10 +1,12 @@
-"""Archives and text files read as numbered lines, one file per task.
-
-A tar archive (and a bzip2 stream inside it) cannot be split, so each file is
-read whole by one task: Spark lists the files, spreads the paths over tasks,
-and every task streams its files with the standard library, emitting rows in
-bounded batches. File contents never pass through the Spark driver, and no task
-holds more than one batch of lines in memory.
+"""Archives and text files read as numbered lines.
+
+A tar archive is first indexed: one task per archive walks its headers, without
+unpacking anything, and notes where each member lies. The members are then dealt
+out over all tasks, each of which reads just their bytes, so one large archive
+keeps a whole cluster busy, and a few members can be read without the rest. A
+bzip2 member cannot be split and is streamed by one task, as is a text file. File
+contents never pass through the Spark driver, and no task holds more than one
+batch of lines in memory.
 """
 
 from __future__ import annotations
@@ -18,16 +20,28 @@ from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postpulse.functions.lookup import broadcast_if_bounded
 
 # What a scan of archives gives: per member a row with line_no 0, whose reason is
 # null when the member is whole, and a row per line of each whole member. An
 # archive that cannot be read on has a row with a null member and a reason.
 ARCHIVE_SCAN = "archive STRING, member STRING, line_no INT, line STRING, reason STRING"
 SCAN_COLUMNS = ["archive", "member", "line_no", "line", "reason"]
+# Where each regular file lies in its archive: ``start`` counts bytes from 0. A member whose bytes end with the
+# archive has a reason, and so has a row with a null member, for an archive that cannot be read on. Of members with
+# one path, only the last is the latest.
+MEMBER_INDEX = "archive STRING, member STRING, start BIGINT, size BIGINT, latest BOOLEAN, reason STRING"
+INDEX_COLUMNS = ["archive", "member", "start", "size", "latest", "reason"]
 NUMBERED_LINES = "file STRING, line_no BIGINT, line STRING"
 BATCH_ROWS = 10_000
 BLOCK_BYTES = 1 << 20
 
+# Bytes of archives that a task unpacks, about, and members handed over at a time.
+TASK_BYTES = 128 << 20
+BATCH_MEMBERS = 16
+
 
 class StorageError(RuntimeError):
     """Reading an archive's bytes failed; the task must fail, so that Spark tries it again."""
@@ -83,11 +97,21 @@ def _blocks(stream) -> Iterator[bytes]:
         yield block
 
 
-def _unpacked(stream) -> Iterator[bytes]:
+def _part(stream, start: int, size: int) -> Iterator[bytes]:
+    stream.seek(start)
+    while size > 0:
+        block = stream.read(min(size, BLOCK_BYTES))
+        if not block:
+            raise EOFError("ends with its archive")
+        size -= len(block)
+        yield block
+
+
+def _unpacked(blocks: Iterable[bytes]) -> Iterator[bytes]:
     """The content of one or more bzip2 streams, one after another. Unlike
     ``bz2.open``, bytes after a good stream that are not a stream are an error."""
     unpack = None
-    for block in _blocks(stream):
+    for block in blocks:
         while block:
             unpack = unpack or bz2.BZ2Decompressor()
             yield unpack.decompress(block, BLOCK_BYTES)
@@ -104,47 +128,47 @@ def _unpacked(stream) -> Iterator[bytes]:
 DAMAGE = (tarfile.TarError, OSError, EOFError)
 
 
-def _members(raw: _Raw) -> tuple[tarfile.TarFile | None, dict[str, tarfile.TarInfo], str | None]:
-    """The open tar, its regular files by path (the later of two with one path)
-    and what is wrong with the tar itself, if anything. A tar that breaks off
-    inside a file is not wrong itself: that file is damaged."""
-    found: dict[str, tarfile.TarInfo] = {}
+def _index_rows(archive: str, stream) -> Iterator[tuple]:
+    """Rows of :data:`MEMBER_INDEX` for one archive, from its headers alone. A tar
+    that breaks off inside a file is not wrong itself: that file is damaged."""
+    raw = _Raw(stream)
     try:
         tar = tarfile.open(fileobj=raw, mode="r:")
     except DAMAGE as error:
-        return None, found, f"not a tar file: {error}"
-    wrong = None
+        yield archive, None, 0, 0, True, f"not a tar file: {error}"
+        return
+    found, wrong = [], None
     try:
         while member := tar.next():
             if member.isfile():
-                found[member.name] = member
+                found.append((member.name, member.offset_data, member.size))
     except DAMAGE as error:
         wrong = str(error)
-    if raw.seek(0, 2) <= tar.offset:
-        return tar, found, None
-    raw.seek(tar.offset)
-    if wrong or raw.read(tarfile.BLOCKSIZE).strip(b"\0"):
-        wrong = f"no entry at byte {tar.offset}: {wrong or 'unknown bytes'}"
-    return tar, found, wrong
-
-
-def _archive_rows(archive: str, stream) -> Iterator[tuple]:
-    """Rows of :data:`ARCHIVE_SCAN` for one archive. A member is read through once
-    to see that it is whole, and only then again for its lines."""
-    tar, members, wrong = _members(_Raw(stream))
-    if wrong:
-        yield archive, None, 0, None, wrong
-    for name, member in members.items():
-        read = _unpacked if name.endswith(".bz2") and member.size else _blocks
+    end = raw.seek(0, 2)
+    latest = {name: start for name, start, _ in found}
+    for name, start, size in found:
+        yield archive, name, start, size, latest[name] == start, "ends with its archive" if start + size > end else None
+    if end > tar.offset:
+        raw.seek(tar.offset)
+        if wrong or raw.read(tarfile.BLOCKSIZE).strip(b"\0"):
+            yield archive, None, tar.offset, 0, True, f"no entry at byte {tar.offset}: {wrong or 'unknown bytes'}"
+
+
+def _member_rows(archive: str, member: str | None, reason: str | None, stream, start: int, size: int) -> Iterator[tuple]:
+    """Rows of :data:`ARCHIVE_SCAN` for one row of an index. A member is read
+    through once to see that it is whole, and only then again for its lines."""
+    if reason is None:
+        raw = _Raw(stream)
+        read = _unpacked if member.endswith(".bz2") and size else iter
         try:
-            for _ in read(tar.extractfile(member)):
+            for _ in read(_part(raw, start, size)):
                 pass
         except DAMAGE as error:
-            yield archive, name, 0, None, str(error) or type(error).__name__
-            continue
-        yield archive, name, 0, None, None
-        for no, line in enumerate(_lines(read(tar.extractfile(member))), start=1):
-            yield archive, name, no, line, None
+            reason = str(error) or type(error).__name__
+    yield archive, member, 0, None, reason
+    if reason is None:
+        for no, line in enumerate(_lines(read(_part(raw, start, size))), start=1):
+            yield archive, member, no, line, None
 
 
 def _text_rows(path: str, root: str) -> Iterator[tuple]:
@@ -154,11 +178,11 @@ def _text_rows(path: str, root: str) -> Iterator[tuple]:
             yield name, no, line
 
 
-def _batched(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+def _batched(rows: Iterator[tuple], columns: list[str], batch_rows: int = BATCH_ROWS) -> Iterator[pd.DataFrame]:
     chunk = []
     for row in rows:
         chunk.append(row)
-        if len(chunk) >= BATCH_ROWS:
+        if len(chunk) >= batch_rows:
             yield pd.DataFrame(chunk, columns=columns)
             chunk = []
     if chunk:
@@ -178,23 +202,76 @@ def _file_paths(spark: SparkSession, path: str, glob: str) -> DataFrame:
     return paths.repartitionByRange(max(1, len(listed)), "path")
 
 
-def scan_archive_files(spark: SparkSession, path: str, glob: str = "*.tar") -> DataFrame:
-    """Rows of :data:`ARCHIVE_SCAN` for the tar archives under ``path``, one task each."""
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def index_archive_files(spark: SparkSession, path: str, glob: str = "*.tar") -> DataFrame:
+    """Rows of :data:`MEMBER_INDEX`, and the ``path`` to read from, for the tar archives under ``path``."""
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for p in pdf["path"]:
                 with _open(p) as stream:
-                    yield from _batched(_archive_rows(os.path.basename(p), stream), SCAN_COLUMNS)
-    return _file_paths(spark, path, glob).mapInPandas(extract, ARCHIVE_SCAN)
+                    yield from _batched(((p, *row) for row in _index_rows(os.path.basename(p), stream)), ["path", *INDEX_COLUMNS])
+    return _file_paths(spark, path, glob).mapInPandas(index, f"path STRING, {MEMBER_INDEX}")
+
+
+def index_archive_table(archives: DataFrame) -> DataFrame:
+    """Rows of :data:`MEMBER_INDEX` for a table of tar archives (``archive``, ``content``)."""
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for archive, content in zip(pdf["archive"], pdf["content"]):
+                yield from _batched(_index_rows(archive, io.BytesIO(content or b"")), INDEX_COLUMNS)
+    return archives.select("archive", "content").mapInPandas(index, MEMBER_INDEX)
+
+
+def scan_indexed_files(index: DataFrame, n_tasks: int) -> DataFrame:
+    """Rows of :data:`ARCHIVE_SCAN` for the rows of an index of files, dealt out over ``n_tasks``."""
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples():
+                if row.member is None:
+                    yield from _batched(_member_rows(row.archive, None, row.reason, None, 0, 0), SCAN_COLUMNS)
+                    continue
+                with _open(row.path) as stream:
+                    yield from _batched(_member_rows(row.archive, row.member, row.reason, stream, row.start, row.size), SCAN_COLUMNS)
+    return index.where("latest").repartition(n_tasks, "path", "start").mapInPandas(unpack, ARCHIVE_SCAN)
+
+
+def _scan_packed(members: DataFrame) -> DataFrame:
+    """Rows of :data:`ARCHIVE_SCAN` for members with their packed bytes (``archive``, ``member``, ``reason``, ``data``)."""
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples():
+                data = row.data or b""
+                yield from _batched(_member_rows(row.archive, row.member, row.reason, io.BytesIO(data), 0, len(data)), SCAN_COLUMNS)
+    return members.mapInPandas(unpack, ARCHIVE_SCAN)
+
+
+def scan_archive_files(spark: SparkSession, path: str, glob: str = "*.tar") -> DataFrame:
+    """Rows of :data:`ARCHIVE_SCAN` for the tar archives under ``path``."""
+    sizes = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    total = sizes.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, total // TASK_BYTES)
+    return scan_indexed_files(index_archive_files(spark, path, glob), n_tasks)
 
 
 def scan_archive_table(archives: DataFrame) -> DataFrame:
-    """Rows of :data:`ARCHIVE_SCAN` for a table of tar archives (``archive``, ``content``)."""
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of :data:`ARCHIVE_SCAN` for a table of tar archives (``archive``, ``content``). The packed members are
+    balanced by size over the tasks that unpack them."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for archive, content in zip(pdf["archive"], pdf["content"]):
-                yield from _batched(_archive_rows(archive, io.BytesIO(content or b"")), SCAN_COLUMNS)
-    return archives.select("archive", "content").mapInPandas(extract, ARCHIVE_SCAN)
+                content = content or b""
+                yield from _batched(((archive, member, reason, content[start:start + size])
+                                     for _, member, start, size, latest, reason in _index_rows(archive, io.BytesIO(content))
+                                     if latest), ["archive", "member", "reason", "data"], BATCH_MEMBERS)
+    members = archives.select("archive", "content").mapInPandas(pack, "archive STRING, member STRING, reason STRING, data BINARY")
+    return _scan_packed(members.hint("rebalance", "archive", "member"))
+
+
+def scan_indexed_table(archives: DataFrame, index: DataFrame) -> DataFrame:
+    """Rows of :data:`ARCHIVE_SCAN` for the members in ``index``, cut from the table of archives without reading others."""
+    part = F.substring("content", (F.col("start") + 1).cast("int"), F.col("size").cast("int"))
+    members = (archives.select("archive", "content").join(broadcast_if_bounded(index.where("latest")), "archive")
+               .select("archive", "member", "reason", part.alias("data")))
+    return _scan_packed(members)
 
 
 def read_archives(spark: SparkSession, path: str, glob: str = "*.tar") -> DataFrame:
@@ -216,5 +293,3 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> Data
                 base = p[: p.find(root) + len(root)] if root in p else root
                 yield from _batched(_text_rows(p, base), ["file", "line_no", "line"])
     return _file_paths(spark, path, glob).mapInPandas(extract, NUMBERED_LINES)
-
-

@@ -30,10 +30,16 @@ def minute(n: int) -> str:
     return f"2017/11/03/14/{n:02d}_s000.json.bz2"
 
 
+def archive_rows(stream) -> list[tuple]:
+    index = list(files._index_rows("a.tar", stream))
+    return [row for archive, member, start, size, latest, reason in index if latest
+            for row in files._member_rows(archive, member, reason, stream, start, size)]
+
+
 def scan(data: bytes) -> tuple[dict, dict]:
     """Lines and damage reasons per member of one archive."""
     lines, damage = {}, {}
-    for _, member, no, line, reason in files._archive_rows("a.tar", io.BytesIO(data)):
+    for _, member, no, line, reason in archive_rows(io.BytesIO(data)):
         if no:
             lines.setdefault(member, []).append(line)
         elif reason is None:
@@ -76,7 +82,7 @@ def test_failed_read_stops_the_archive():
             return super().read(size)
 
     with pytest.raises(files.StorageError):
-        list(files._archive_rows("a.tar", Failing(tar_of((minute(0), bz2.compress(b"a" * 5000)), (minute(1), b"")))))
+        archive_rows(Failing(tar_of((minute(0), bz2.compress(b"a" * 5000)), (minute(1), b""))))
 
 
 def test_every_archive_has_its_own_task(spark, tmp_path):
@@ -113,3 +119,43 @@ def test_empty_rerun_of_a_bucket_leaves_nothing(spark, data_root, tmp_path):
     other = J.ingest_bucket_into(spark, lines, 11, 2, path).count()
     assert J.ingest_bucket_into(spark, lines.limit(0), 11, 1, path).count() == 0
     assert spark.read.parquet(path).count() == other
+
+
+def test_one_archive_feeds_many_tasks(spark, tmp_path):
+    data = tar_of(*[(minute(n), bz2.compress(b"line")) for n in range(60)], (minute(7), bz2.compress(b"again\nand again")))
+    (tmp_path / "a.tar").write_bytes(data)
+    scan = files.scan_archive_files(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).where("line_no > 0").collect()
+    assert len(scan) == 61 and len({r.task for r in scan}) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_index_leads_to_the_lines(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    index = J.archive_member_index(spark, tables_dir).toPandas()
+    archives = spark.read.parquet(f"{tables_dir}/archives.parquet").where("content is not null").dropDuplicates(["archive"])
+    content = {r.archive: r.content for r in archives.collect()}
+    lines = {}
+    for r in index.drop_duplicates().sort_values("start").itertuples():
+        part = content[r.archive][r.start:r.start + r.size]
+        try:
+            text = bz2.decompress(part).decode() if part else ""
+        except (OSError, EOFError, ValueError):
+            continue
+        lines[r.archive, r.member] = text.removesuffix("\n").split("\n") if text else []
+    listed = J.archive_lines_from_tars(spark, tables_dir).distinct()
+    want = {(a, m, n, line) for (a, m), found in lines.items() for n, line in enumerate(found, 1)}
+    assert {tuple(r) for r in listed.collect()} == want
+    hour = index.member.max()[:13]
+    stored = J.lines_of_hour(archives, files.index_archive_table(archives), hour)
+    assert {tuple(r) for r in stored.collect()} == {w for w in want if w[1].startswith(hour)}
+
+
+def test_each_line_is_shuffled_once_also_in_split_hours(spark):
+    rows = [(archive, minute(m), n, f"{m} {n}") for archive in "ba" for m in range(20) for n in range(3)]
+    lines = spark.createDataFrame(rows, "archive string, member string, line_no int, line string")
+    split = A.hours_to_split(lines, task_lines=30)
+    assert split.first().parts == 4
+    split = spark.createDataFrame(split.collect(), split.schema)
+    stored = A.hourly_lines(lines, split)
+    assert stored._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.archive, r.member, r.line_no, r.line) for r in stored.collect()) == sorted(r for r in rows if r[0] == "a")
