@@ -11,7 +11,7 @@ import functools
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from postpulse.functions.lookup import broadcast_if_bounded
-from postpulse.llm.words import Remembered
+from postpulse.llm.words import LONGEST_REMEMBERED
 
 SLICE_CHARS = 1_000_000
 STRIPE_BYTES = 16 * 1024 * 1024
@@ -37,6 +37,26 @@ BATCH_DOCUMENTS = 1000
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
+class RecentWords(dict):
+    """Results of a function of a word, for about the last ``WORDS_KEPT`` words used. When half of them are new, the
+    older half goes; very long words are not kept."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self._function, self._older = function, {}
+
+    def __missing__(self, word: str) -> bytes:
+        result = self._older.get(word)
+        if result is None:
+            result = self._function(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= WORDS_KEPT // 2:
+                self._older = dict(self)
+                self.clear()
+            self[word] = result
+        return result
+
+
 class WordEncoder:
     """Encodes texts with a lower-casing tokenizer that never joins words across spaces, each distinct word once.
 
@@ -50,7 +70,7 @@ class WordEncoder:
         letters = {c: self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
         self._byte_letters = str.maketrans(letters)
         self._marks = {mark: self._whole_chain(mark) for mark in ("", ".", ",")}
-        self._words = Remembered(self._word, WORDS_KEPT)
+        self._words = RecentWords(self._word)
         probe = "Some words\nand, Élan  more."
         if self.encode(probe) != self._whole_chain(probe):
             raise ValueError("the tokenizer must lower-case, drop white space and keep words apart")
