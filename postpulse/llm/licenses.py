@@ -182,8 +182,13 @@ class NoticeIndex:
         return self._notices[-i][0], cosine
 
 
+def _other_columns(files: DataFrame, *names: str) -> list[str]:
+    return [c for c in files.columns if c.lower() not in names]
+
+
 def scan_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.7) -> DataFrame:
-    """``files`` with ``own_license`` and ``similarity``: the notice found in each whole text, or null and 0.
+    """``files`` with ``own_license`` and ``similarity``: the notice found in each whole text, or null and 0. They
+    take the place of columns with these names.
 
     Document frequencies of the notices' terms are counted over all files.
     """
@@ -203,7 +208,7 @@ def scan_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
         return pd.DataFrame([index.best(t, least) for t in text.fillna("")], columns=["license", "similarity"])
 
     return (files.withColumn("_found", nearest("text"))
-            .select(*files.columns, F.col("_found.license").alias("own_license"), F.col("_found.similarity").alias("similarity")))
+            .select(*_other_columns(files, "own_license", "similarity"), F.col("_found.license").alias("own_license"), F.col("_found.similarity").alias("similarity")))
 
 
 def resolve_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.7) -> DataFrame:
@@ -212,10 +217,10 @@ def resolve_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     A file without a notice of its own inherits from the nearest directory above
     it, or its own, that holds a licence file; of several there, the most similar
     one counts, then the first by name. ``path`` uses ``/``; a null path belongs
-    to no directory. Null and empty texts have no notice.
+    to no directory. Null and empty texts have no notice. The results take the place of columns with their names.
     """
     directory = F.regexp_extract("path", r"^(.*?)/?[^/]*$", 1)
-    kept = [name for name in files.columns if name != "text"]
+    kept = _other_columns(files, "text", "own_license", "similarity", "license", "inherited_from")
     scanned = (scan_notices(files, notices, least).select(*kept, "own_license", "similarity", directory.alias("_directory")).checkpoint())
     licensed = (scanned.where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE) & F.col("own_license").isNotNull())
                 .groupBy(F.col("_directory").alias("ancestor"))

@@ -151,18 +151,20 @@ def scorer(model: tuple[np.ndarray, float]):
     return score
 
 
-def with_quality(documents: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """All columns of ``documents`` and ``quality``, the model's probability of good text.
+def with_quality(documents: DataFrame, training_rows: int = TRAINING_ROWS, column: str = "quality") -> DataFrame:
+    """All columns of ``documents`` and, as ``column``, the model's probability of good text.
 
     Texts that are null or hold no word score 0. Where all training documents
     are alike, every other text scores 1.
     """
     model = train_scorer(documents.select("text"), training_rows)
     score: Column = scorer(model)(F.coalesce("text", F.lit(""))) if model else F.lit(1.0)
-    return documents.withColumn("quality", F.when(F.coalesce("text", F.lit("")).rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), score)
+    return documents.withColumn(column, F.when(F.coalesce("text", F.lit("")).rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), score)
                                 .otherwise(0.0))
 
 
 def keep_good(documents: DataFrame, least_quality: float = 0.5) -> DataFrame:
-    """The documents scored at least ``least_quality``, with their columns unchanged."""
-    return with_quality(documents).where(F.col("quality") >= least_quality).select(*documents.columns)
+    """The documents scored at least ``least_quality``, with their columns unchanged, one named ``quality`` included.
+    Repeated rows all stay or all go; null, empty and wordless texts go."""
+    scored = with_quality(documents, column="_model_quality")
+    return scored.where(F.col("_model_quality") >= least_quality).select(*documents.columns)

@@ -250,3 +250,16 @@ def test_quality_agrees_with_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").withColumnRenamed("quality", "good")
     rows = quality.with_quality(documents).join(labels, "doc_id").collect()
     assert sum((r.quality >= 0.5) == bool(r.good) for r in rows) > 0.95 * len(rows)
+
+
+def test_columns_named_like_results(spark):
+    """Made-up documents whose columns have the names of results."""
+    names = "quality string, own_license string, License string, inherited_from string"
+    rows = [(i, f"a/{i}", "This is the good text of a page, and it is about the sea. " * 9 if i % 2 else "x " * 40, f"q{i}", "x", "x", "x")
+            for i in range(40)]
+    documents = spark.createDataFrame(rows, f"doc_id long, path string, text string, {names}")
+    kept = quality.keep_good(documents)
+    assert kept.columns == documents.columns and {tuple(r) for r in kept.collect()} <= set(rows)
+    found = licenses.resolve_licenses(documents)
+    assert found.columns == ["doc_id", "path", "quality", "own_license", "similarity", "license", "inherited_from"]
+    assert found.where("license is not null or own_license is not null").count() == 0 and found.count() == 40
