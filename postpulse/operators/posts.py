@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse import schemas
 from postpulse.functions.tags import nonempty
 
 
@@ -57,17 +56,6 @@ def clean_posts(raw: DataFrame, lang: str = "en", keep: tuple[str, ...] = ()) ->
     )
 
 
-def parse_post_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse JSON lines with the raw post schema, keeping the other columns.
-
-    JSON strings are decoded and a JSON ``true`` in ``truncated`` reads as the
-    text 'true'. A line that is not valid JSON parses to nulls.
-    """
-    parsed = F.from_json(F.col(line_col), schemas.RAW_POST)
-    others = [c for c in lines.columns if c != line_col]
-    return lines.select(*others, parsed.alias("post")).select(*others, "post.*")
-
-
 CLEAN_POSTS_FROM_RAW_SQL = """
 SELECT id, "user".id AS uid, "user".followers_count AS user_followers,
        "user".friends_count AS user_friends, "user".favourites_count AS user_favorited,
