@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.calendar import utc_date
@@ -28,16 +28,17 @@ def trending_hashtags(scored: DataFrame, k: int = 10, days_before: int = 7) -> D
             .select("day", "rank", "hashtag", "n_users", "n_before", "score"))
 
 
-def copied_posts(posts: DataFrame, least_words: int = 4) -> DataFrame:
-    """Texts that at least two authors posted alike, with how many did and when.
-
-    Texts are compared lower-cased, without links and mentions, and with single
-    spaces; those of fewer than ``least_words`` words are too common to tell.
-    """
-    words = F.filter(F.split(F.lower("text"), r"[ \t\n\x0B\f\r]+"),
+def text_form(text: Column, least_words: int = 4) -> Column:
+    """The text lower-cased, without links and mentions, and with single spaces; null below ``least_words`` words,
+    since such texts are too common to tell copies from chance."""
+    words = F.filter(F.split(F.lower(text), r"[ \t\n\x0B\f\r]+"),
                      lambda w: ~(w.startswith("http://") | w.startswith("https://") | w.startswith("@") | (w == "")))
-    forms = (posts.select("id", "uid", "created_ts", words.alias("words")).where(F.size("words") >= least_words)
-             .select("id", "uid", "created_ts", F.array_join("words", " ").alias("text")))
+    return F.when(F.size(words) >= least_words, F.array_join(words, " "))
+
+
+def copied_posts(posts: DataFrame, least_words: int = 4) -> DataFrame:
+    """Texts that at least two authors posted alike (see :func:`text_form`), with how many did and when."""
+    forms = posts.select("id", "uid", "created_ts", text_form(F.col("text"), least_words).alias("text")).where("text is not null")
     return (forms.groupBy("text")
             .agg(F.count_distinct("uid").alias("n_users"), F.count_distinct("id").alias("n_posts"),
                  F.min("created_ts").alias("first_ts"), F.max("created_ts").alias("last_ts"))

@@ -9,6 +9,7 @@ from postpulse import schemas
 from postpulse.plans.common import Tables
 from postpulse.storage import run_folder
 from postpulse.streaming import jobs as SJ
+from postpulse.streaming import sessions
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -49,9 +50,25 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SJ.hourly_activity(spark, sink)
 
 
+def stream_author_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = sessions.GAP_MS) -> DataFrame:
+    """Each author's posting sessions, from a stream of raw posts, to spot accounts that never pause."""
+    folder, checkpoint = _paths(spark, "session_stream")
+    source = SJ.read_stream(spark, tables_dir, schemas.RAW_POST, "raw_posts.parquet*")
+    sessions.author_sessions_stream(spark, source, folder, checkpoint, gap_ms)
+    return sessions.author_sessions(spark, folder, gap_ms)
+
+
 STREAM_HOURLY_ACTIVITY_SQL = """
 SELECT CAST(to_timestamp((TRY_CAST(timestamp_ms AS BIGINT) // 3600000) * 3600) AS TIMESTAMP) AS hour_start,
        count(*) AS n_posts, count(DISTINCT "user".id) AS n_users
 FROM raw_posts WHERE lang = 'en' AND TRY_CAST(timestamp_ms AS BIGINT) IS NOT NULL
 GROUP BY 1
 """
+
+STREAM_AUTHOR_SESSIONS_SQL = """
+WITH posts AS (SELECT DISTINCT "user".id AS uid, TRY_CAST(timestamp_ms AS BIGINT) AS ts, id FROM raw_posts
+               WHERE "user".id IS NOT NULL AND TRY_CAST(timestamp_ms AS BIGINT) IS NOT NULL),
+starts AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY uid ORDER BY ts, id) > 1800000, true) AS first FROM posts),
+numbered AS (SELECT *, sum(CAST(first AS INTEGER)) OVER (PARTITION BY uid ORDER BY ts, id) AS session FROM starts)
+SELECT uid, min(ts) AS start_ts, max(ts) AS end_ts, count(DISTINCT id) AS n_posts FROM numbered GROUP BY uid, session
+"""

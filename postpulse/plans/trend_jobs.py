@@ -33,10 +33,12 @@ SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY 7 * n_users / (n_b
 FROM grown QUALIFY rank <= 10
 """
 
+# The words of ``text`` by which copied texts are told.
+TEXT_FORM_WORDS_SQL = """list_filter(regexp_split_to_array(lower(replace(text, 'İ', 'i̇')), '[ \\t\\n\\x0B\\f\\r]+'),
+                                  lambda w: w <> '' AND NOT regexp_matches(w, '^(https?://|@)'))"""
+
 COPIED_POSTS_SQL = f"""
-WITH words AS (SELECT id, uid, created_ts,
-                      list_filter(regexp_split_to_array(lower(replace(text, 'İ', 'i̇')), '[ \\t\\n\\x0B\\f\\r]+'),
-                                  lambda w: w <> '' AND NOT regexp_matches(w, '^(https?://|@)')) AS words
+WITH words AS (SELECT id, uid, created_ts, {TEXT_FORM_WORDS_SQL} AS words
                FROM ({P.CLEAN_POSTS_FROM_RAW_SQL}))
 SELECT array_to_string(words, ' ') AS text, count(DISTINCT uid) AS n_users, count(DISTINCT id) AS n_posts,
        min(created_ts) AS first_ts, max(created_ts) AS last_ts
