@@ -133,23 +133,56 @@ def test_vector_links_equal_brute_force(spark):
     linked = (unit @ unit.T >= 0.93) & (label[:, None] == label)
     got = {r.vec_id: r for r in vector_dedup.near_vectors(table).collect()}
     assert [got[i].n_links for i in range(300)] == (linked.sum(1) - 1).tolist()
+    group = np.arange(300)
+    vector_dedup.unite(group, *np.argwhere(linked).T)
+    assert [got[i].component_id for i in range(300)] == group.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
 
 
-def test_links_of_few_vectors_are_not_lost():
-    class Blind:
-        """A graph whose search reaches no near vector."""
+class Blind:
+    """A graph whose search reaches no near vector."""
 
-        def search(self, queries, width):
-            return np.zeros((len(queries), width), dtype=int), np.full((len(queries), width), -1.0)
+    def search(self, queries, width):
+        return np.zeros((len(queries), width), dtype=int), np.full((len(queries), width), -1.0)
 
+
+def brute_force_links(left, right):
+    return {(int(a), int(b)) for a, b in np.argwhere(left @ right.T >= 0.93)}
+
+
+def test_links_come_from_the_graph_where_few_vectors_have_any():
     vectors = np.random.default_rng(3).normal(size=(3000, 32))
-    vectors[[8, 1000]] = vectors[[5, 2000]] + 0.01
+    vectors[:40] = vectors[2000:2040] + np.random.default_rng(4).normal(size=(40, 32)) * 0.3
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    query, node = vector_dedup.find_links(Blind(), vectors, vectors, 0.93)
-    assert {(q, n) for q, n in zip(query.tolist(), node.tolist()) if q != n} == {(5, 8), (8, 5), (1000, 2000), (2000, 1000)}
-    query, node = vector_dedup.find_links(Blind(), vectors[:1500], vectors[1500:], 0.93)
-    assert (query.tolist(), node.tolist()) == ([500], [1000])
+    for exact, queries in ((vectors, vectors), (vectors[:1500], vectors[1500:])):
+        want = brute_force_links(queries, exact)
+        query, node, dense = vector_dedup.find_links(vector_dedup.SmallWorldGraph(exact), exact, queries, 0.93)
+        assert set(zip(query.tolist(), node.tolist())) == want and len(want) > 30 and not len(dense)
+        query, node, _ = vector_dedup.find_links(Blind(), exact, queries, 0.93)
+        assert (query == node).all()
+
+
+@pytest.mark.parametrize("own", [True, False])
+def test_links_in_large_groups_are_counted_without_pairs(own):
+    draw = np.random.default_rng(7)
+    vectors = draw.normal(size=(1600, 16))
+    vectors[:900] = vectors[0] + draw.normal(size=(900, 16)) * 0.25 * draw.random((900, 1))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True))[draw.permutation(1600)]
+    copies = draw.integers(1, 4, size=1600)
+    exact, queries, asking = (vectors, vectors, copies) if own else (vectors[:800], vectors[800:], copies[800:])
+    links, root = vector_dedup.count_links(vector_dedup.SmallWorldGraph(exact), exact, queries, copies[:len(exact)], asking, 0.93)
+    near = queries @ exact.T >= 0.93
+    want = near @ copies[:len(exact)] if own else np.concatenate((near @ copies[:800], asking @ near))
+    assert near.sum(axis=1).max() > vector_dedup.WIDEST_BEAM and (links == want).mean() > 0.999
+    group = np.arange(len(links))
+    vector_dedup.unite(group, *(np.argwhere(near) + (0, 0 if own else 800)).T)
+    assert (root == group).all()
+
+
+def test_an_id_on_several_labels_links_each_for_itself(spark):
+    rows = [(1, [1.0, 0.0], "a"), (5, [1.0, 0.01], "a"), (5, [0.0, 1.0], "b"), (7, [0.01, 1.0], "b"), (7, [0.01, 1.0], "b"), (5, [-1.0, 0.0], "a")]
+    got = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (5, 0, 5), (5, 1, 1), (5, 2, 5), (7, 2, 5), (7, 2, 5)]
 
 
 def test_chat_escapes_and_spans(spark):
