@@ -46,17 +46,27 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
 
 
 def _document_seeds(lengths: list[int]) -> Column:
-    """Seeds ``(at, seed_hash)`` of a document's ``words``, after a marker with ``at`` -1."""
+    """Seeds of a document's ``words`` after a marker with ``at`` -1.
+
+    Each has its place ``at``, its hash, and in ``near`` all words that a window
+    around it may cover, of which ``before`` stand before the seed. So the rows of
+    a document together hold a fixed multiple of its words, however long it is.
+    """
     n = F.size("words")
 
-    def every(step: int, length: int) -> Column:
+    def every(step: int, length: int, most_before: int, reach: int) -> Column:
+        def seed(i: Column) -> Column:
+            before = F.least(i, F.lit(most_before))
+            return F.struct(i.alias("at"), F.xxhash64(_slice_words(F.col("words"), i, F.lit(length))).alias("seed_hash"),
+                            before.alias("before"), _slice_words(F.col("words"), i - before, before + reach).alias("near"))
+
         last = n - length
-        found = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)), lambda i: F.struct(
-            i.alias("at"), F.xxhash64(_slice_words(F.col("words"), i, F.lit(length))).alias("seed_hash")))
-        return F.when(last >= 0, found).otherwise(F.array().cast("array<struct<at:int,seed_hash:bigint>>"))
+        found = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)), seed)
+        return F.when(last >= 0, found).otherwise(F.array().cast("array<struct<at:int,seed_hash:bigint,before:int,near:array<string>>>"))
 
-    marker = F.array(F.struct(F.lit(-1).alias("at"), F.xxhash64("text_key").alias("seed_hash")))
-    return F.concat(marker, *[every(SEED, SEED) if k == WINDOW else every(1, k) for k in lengths])
+    marker = F.array(F.struct(F.lit(-1).alias("at"), F.xxhash64("text_key").alias("seed_hash"), F.lit(0).alias("before"),
+                              F.array().cast("array<string>").alias("near")))
+    return F.concat(marker, *[every(SEED, SEED, SEED - 1, WINDOW) if k == WINDOW else every(1, k, 0, k) for k in lengths])
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -73,16 +83,16 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = [r.length for r in seeds.select(F.size("window").alias("length")).distinct().collect()]
     scanned = (documents.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"),
                                 plain_words(F.col("text")).alias("words"))
-               .select("doc_id", "text_key", "words", F.explode_outer(_document_seeds(sorted(lengths))).alias("seed"))
-               .select("doc_id", "text_key", "words", "seed.at", "seed.seed_hash"))
+               .select("doc_id", "text_key", F.size("words").alias("size"), F.explode(_document_seeds(sorted(lengths))).alias("seed"))
+               .select("doc_id", "text_key", "size", "seed.*"))
     start = F.col("at") - F.col("seed_offset")
     lookup = broadcast_if_bounded(seeds).withColumnRenamed("seed_hash", "item_seed_hash")
     found = scanned.join(lookup, (F.col("seed_hash") == F.col("item_seed_hash")) & (F.col("at") >= 0) & (start >= 0)
-                         & (_slice_words(F.col("words"), F.greatest(start, F.lit(0)), F.size("window"))
+                         & (_slice_words(F.col("near"), F.greatest(F.col("before") - F.col("seed_offset"), F.lit(0)), F.size("window"))
                             == F.col("window")), "left")
     marker = F.col("at") == -1
     by_document = (found.where(marker | F.col("window").isNotNull())
-                   .select("doc_id", "text_key", F.when(marker, F.size("words")).alias("n_words"),
+                   .select("doc_id", "text_key", F.when(marker, F.col("size")).alias("n_words"),
                            F.when(~marker, F.sequence(start, start + F.size("window") - 1)).alias("span"), "item_ids")
                    .groupBy("doc_id", "text_key")
                    .agg(F.max("n_words").cast("long").alias("n_words"), F.count("n_words").cast("int").alias("copies"),
@@ -125,7 +135,8 @@ def drop_spans(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     word = SYMBOL_GAP.replace("[", "[^", 1)
     gap = SYMBOL_GAP.replace("+", "*")
     pieces = F.regexp_extract_all("text", F.lit(f"{gap}{word}|{SYMBOL_GAP}$"), F.lit(0))
-    kept = F.filter("_pieces", lambda piece, i: ~F.array_contains("_hits", i))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_pieces") - 1), "_hits")
+    kept = F.transform(places, lambda i: F.get("_pieces", i))
     joined = _with_key(documents).join(hits, _same_row(hits), "left").withColumn(
         "_pieces", F.when(F.col("_hits").isNotNull(), pieces))
     text = F.when(F.col("_hits").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))

@@ -32,8 +32,12 @@ def _draw(seed: int) -> Column:
 
 
 def measure(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` in words (null text: 0) and the seeded ``draw`` of each row."""
-    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _draw(seed).alias("draw"))
+    """``doc_id``, ``source``, ``size`` in words (null text: 0), the seeded ``draw`` of each row, and its ``place``.
+
+    Rows equal in id and text have one draw; their places in the table tell them apart.
+    """
+    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _draw(seed).alias("draw"),
+                            F.monotonically_increasing_id().alias("place"))
 
 
 def source_targets(lengths: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = 1.5,
@@ -114,7 +118,7 @@ def _fit_source(histogram: pd.DataFrame) -> pd.DataFrame:
 
 
 def _last_drawn(measured: DataFrame, fitted: DataFrame) -> DataFrame:
-    """``cut``: the draw of the last document taken, for each length of which only some are.
+    """``cut``: the draw and place of the last document taken, for each length of which only some are.
 
     A length that many documents share is ranked in slices of the draw: slices
     before the last one need only their counts, so no group is ranked whole.
@@ -122,7 +126,7 @@ def _last_drawn(measured: DataFrame, fitted: DataFrame) -> DataFrame:
     some = fitted.where("extra > 0 and extra < docs").select(
         F.col("source").alias("s"), F.col("size").alias("z"), "extra", F.ceil(F.col("docs") / SLICE_ROWS).alias("slices"))
     drawn = (measured.join(broadcast_if_bounded(some), F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
-             .select("source", "size", "draw", "extra", F.floor(F.col("draw") * F.col("slices")).alias("slice")))
+             .select("source", "size", "draw", "place", "extra", F.floor(F.col("draw") * F.col("slices")).alias("slice")))
     earlier = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (drawn.groupBy("source", "size", "slice").agg(F.count("*").alias("docs"), F.first("extra").alias("extra"))
               .withColumn("wanted", F.col("extra") - F.coalesce(F.sum("docs").over(earlier), F.lit(0)))
@@ -130,9 +134,9 @@ def _last_drawn(measured: DataFrame, fitted: DataFrame) -> DataFrame:
               .select(F.col("source").alias("s"), F.col("size").alias("z"), F.col("slice").alias("last"), "wanted"))
     ranked = drawn.join(slices, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
                         & (F.col("slice") == F.col("last")))
-    rank = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("draw"))
+    rank = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("draw", "place"))
     return (ranked.withColumn("rank", rank).where("rank = wanted")
-            .select(F.col("source").alias("cut_source"), F.col("size").alias("cut_size"), F.col("draw").alias("cut")))
+            .select(F.col("source").alias("cut_source"), F.col("size").alias("cut_size"), F.struct("draw", "place").alias("cut")))
 
 
 def plan_mix(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = 1.5) -> DataFrame:
@@ -147,7 +151,7 @@ def plan_mix(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_shar
     schema = "source string, size long, docs long, source_size long, target double, passes int, extra long"
     fitted = histogram.groupBy("source").applyInPandas(_fit_source, schema).checkpoint()
     cuts = _last_drawn(measured, fitted)
-    every = F.when(F.col("extra") > 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+    every = F.struct(F.when(F.col("extra") > 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("draw"), F.lit(0).cast("long").alias("place"))
     return (fitted.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("size") == F.col("cut_size")), "left")
             .select(F.col("source").alias("plan_source"), F.col("size").alias("plan_size"), "source_size", "target",
                     "passes", F.coalesce("cut", every).alias("cut")))
@@ -157,15 +161,15 @@ def _copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` with their source's figures and ``copies``: how often the mix takes the document."""
     return (rows.join(broadcast_if_bounded(plan), F.col("source").eqNullSafe(F.col("plan_source"))
                       & (F.col("size") == F.col("plan_size")))
-            .withColumn("copies", F.col("passes") + (F.col("draw") <= F.col("cut")).cast("int")))
+            .withColumn("copies", F.col("passes") + (F.struct("draw", "place") <= F.col("cut")).cast("int")))
 
 
 def mix_sizes(documents: DataFrame, seed: int = 0) -> DataFrame:
     """What the mix takes of each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
     ``copies`` and ``taken`` (words, repeats counted).
 
-    Null texts have size 0. Rows equal in id and text share one draw and are
-    taken alike. A source without words has target 0.
+    Null texts have size 0. Of rows equal in id and text as many are taken as the
+    fit asks for. A source without words has target 0.
     """
     measured = measure(documents, seed).checkpoint()
     return (_copies(measured, plan_mix(measured))
@@ -177,6 +181,7 @@ def mix_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it, columns unchanged."""
     plan = plan_mix(measure(documents, seed).checkpoint())
     rows = documents.select(F.struct(*documents.columns).alias("row"), "source",
-                            word_count(F.col("text")).alias("size"), _draw(seed).alias("draw"))
+                            word_count(F.col("text")).alias("size"), _draw(seed).alias("draw"),
+                            F.monotonically_increasing_id().alias("place"))
     return (_copies(rows, plan).where("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))

@@ -81,6 +81,41 @@ def test_benchmark_windows_and_short_items(spark, documents, texts):
     assert left.columns == documents.columns and not {1, 21, 22} & {r.doc_id for r in left.collect()}
 
 
+def test_benchmark_hits_equal_brute_force(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices("ab", k=draw.choice([0, 1, 5, 13, 14, 60, 300]))) for _ in range(60)] + [None, "A-b", "ab " * 50]
+    items = [(i, " ".join(draw.choices("ab", k=k))) for i, k in enumerate([3, 4, 9, 13, 13, 14, 15, 20, 40])] + [(9, None), (10, "!"), (11, "ab")]
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+
+    want = []
+    for doc_id, text in enumerate(texts):
+        words, hits, found = split(text), set(), set()
+        for item_id, item in items:
+            item = split(item)
+            length = min(13, len(item))
+            for window in {tuple(item[i:i + length]) for i in range(len(item) - length + 1)} if item else ():
+                for at in range(len(words) - length + 1):
+                    if tuple(words[at:at + length]) == window:
+                        hits |= set(range(at, at + length))
+                        found.add(str(item_id))
+        want.append((doc_id, len(words), sorted(hits), sorted(found)))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontaminate.benchmark_hits(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.hits, r.item_ids) for r in got) == want
+
+
+def test_equal_rows_are_taken_as_often_as_asked(spark):
+    rows = [(1, "a b c d e f g h i j", "one")] * 100 + [(2, "x " * 400, "two")]  # made up: source one gets 1500 words
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    plan = mixing.mix_sizes(documents).where("source = 'one'").collect()
+    taken = sum(r.taken for r in plan)
+    assert (round(plan[0].target), taken) == (1500, 1500)
+    path = mixing.mix_documents(documents.checkpoint()).where("source = 'one'")
+    assert path.count() * 10 == taken
+
+
 def test_mix_meets_targets_and_repeats(documents):
     rows = mixing.mix_sizes(documents).collect()
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sizes(documents).collect()))
