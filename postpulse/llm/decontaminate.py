@@ -83,7 +83,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = [r.length for r in seeds.select(F.size("window").alias("length")).distinct().collect()]
     scanned = (documents.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text_key"),
                                 plain_words(F.col("text")).alias("words"))
-               .select("doc_id", "text_key", F.size("words").alias("size"), F.explode(_document_seeds(sorted(lengths))).alias("seed"))
+               .withColumn("size", F.size("words"))  # ahead of the seeds, which would each carry the words otherwise
+               .select("doc_id", "text_key", "size", F.explode(_document_seeds(sorted(lengths))).alias("seed"))
                .select("doc_id", "text_key", "size", "seed.*"))
     start = F.col("at") - F.col("seed_offset")
     lookup = broadcast_if_bounded(seeds).withColumnRenamed("seed_hash", "item_seed_hash")
