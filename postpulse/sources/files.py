@@ -6,7 +6,8 @@ out over all tasks, each of which reads just their bytes, so one large archive
 keeps a whole cluster busy, and a few members can be read without the rest. A
 bzip2 member cannot be split and is streamed by one task, as is a text file. File
 contents never pass through the Spark driver, and no task holds more than one
-batch of lines in memory.
+batch of lines in memory. Minute files are many and small, so a batch holds the
+rows of as many members as fit.
 """
 
 from __future__ import annotations
@@ -38,9 +39,9 @@ NUMBERED_LINES = "file STRING, line_no BIGINT, line STRING"
 BATCH_ROWS = 10_000
 BLOCK_BYTES = 1 << 20
 
-# Bytes of archives that a task unpacks, about, and members handed over at a time.
+# Bytes of archives that a task unpacks, about, and of lines or packed members handed over at a time.
 TASK_BYTES = 128 << 20
-BATCH_MEMBERS = 16
+BATCH_BYTES = 16 << 20
 
 
 class StorageError(RuntimeError):
@@ -156,18 +157,23 @@ def _index_rows(archive: str, stream) -> Iterator[tuple]:
 
 def _member_rows(archive: str, member: str | None, reason: str | None, stream, start: int, size: int) -> Iterator[tuple]:
     """Rows of :data:`ARCHIVE_SCAN` for one row of an index. A member is read
-    through once to see that it is whole, and only then again for its lines."""
+    through to see that it is whole before any of its lines is given; one too
+    large to be kept meanwhile is then read again."""
     if reason is None:
         raw = _Raw(stream)
         read = _unpacked if member.endswith(".bz2") and size else iter
+        kept, n_bytes = [], 0
         try:
-            for _ in read(_part(raw, start, size)):
-                pass
+            for chunk in read(_part(raw, start, size)):
+                n_bytes += len(chunk)
+                if n_bytes <= BLOCK_BYTES:
+                    kept.append(chunk)
         except DAMAGE as error:
             reason = str(error) or type(error).__name__
     yield archive, member, 0, None, reason
     if reason is None:
-        for no, line in enumerate(_lines(read(_part(raw, start, size))), start=1):
+        chunks = kept if n_bytes <= BLOCK_BYTES else read(_part(raw, start, size))
+        for no, line in enumerate(_lines(chunks), start=1):
             yield archive, member, no, line, None
 
 
@@ -178,13 +184,17 @@ def _text_rows(path: str, root: str) -> Iterator[tuple]:
             yield name, no, line
 
 
-def _batched(rows: Iterator[tuple], columns: list[str], batch_rows: int = BATCH_ROWS) -> Iterator[pd.DataFrame]:
-    chunk = []
+def _batched(rows: Iterator[tuple], columns: list[str], sized: str | None = None) -> Iterator[pd.DataFrame]:
+    """Rows in batches of ``BATCH_ROWS``, or fewer once their values in the column ``sized`` reach ``BATCH_BYTES``."""
+    at = columns.index(sized) if sized else None
+    chunk, n_bytes = [], 0
     for row in rows:
         chunk.append(row)
-        if len(chunk) >= batch_rows:
+        if at is not None:
+            n_bytes += len(row[at] or "")
+        if len(chunk) >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
             yield pd.DataFrame(chunk, columns=columns)
-            chunk = []
+            chunk, n_bytes = [], 0
     if chunk:
         yield pd.DataFrame(chunk, columns=columns)
 
@@ -223,24 +233,30 @@ def index_archive_table(archives: DataFrame) -> DataFrame:
 
 def scan_indexed_files(index: DataFrame, n_tasks: int) -> DataFrame:
     """Rows of :data:`ARCHIVE_SCAN` for the rows of an index of files, dealt out over ``n_tasks``."""
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for pdf in batches:
             for row in pdf.itertuples():
                 if row.member is None:
-                    yield from _batched(_member_rows(row.archive, None, row.reason, None, 0, 0), SCAN_COLUMNS)
+                    yield from _member_rows(row.archive, None, row.reason, None, 0, 0)
                     continue
                 with _open(row.path) as stream:
-                    yield from _batched(_member_rows(row.archive, row.member, row.reason, stream, row.start, row.size), SCAN_COLUMNS)
+                    yield from _member_rows(row.archive, row.member, row.reason, stream, row.start, row.size)
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _batched(rows(batches), SCAN_COLUMNS, "line")
     return index.where("latest").repartition(n_tasks, "path", "start").mapInPandas(unpack, ARCHIVE_SCAN)
 
 
 def _scan_packed(members: DataFrame) -> DataFrame:
     """Rows of :data:`ARCHIVE_SCAN` for members with their packed bytes (``archive``, ``member``, ``reason``, ``data``)."""
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for pdf in batches:
             for row in pdf.itertuples():
                 data = row.data or b""
-                yield from _batched(_member_rows(row.archive, row.member, row.reason, io.BytesIO(data), 0, len(data)), SCAN_COLUMNS)
+                yield from _member_rows(row.archive, row.member, row.reason, io.BytesIO(data), 0, len(data))
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _batched(rows(batches), SCAN_COLUMNS, "line")
     return members.mapInPandas(unpack, ARCHIVE_SCAN)
 
 
@@ -253,16 +269,20 @@ def scan_archive_files(spark: SparkSession, path: str, glob: str = "*.tar") -> D
 
 
 def scan_archive_table(archives: DataFrame) -> DataFrame:
-    """Rows of :data:`ARCHIVE_SCAN` for a table of tar archives (``archive``, ``content``). The packed members are
-    balanced by size over the tasks that unpack them."""
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of :data:`ARCHIVE_SCAN` for a table of tar archives (``archive``, ``content``). The archives are
+    balanced by size over the tasks that index them, however the table is laid out, and the packed members over the
+    tasks that unpack them."""
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         for pdf in batches:
             for archive, content in zip(pdf["archive"], pdf["content"]):
                 content = content or b""
-                yield from _batched(((archive, member, reason, content[start:start + size])
-                                     for _, member, start, size, latest, reason in _index_rows(archive, io.BytesIO(content))
-                                     if latest), ["archive", "member", "reason", "data"], BATCH_MEMBERS)
-    members = archives.select("archive", "content").mapInPandas(pack, "archive STRING, member STRING, reason STRING, data BINARY")
+                for _, member, start, size, latest, reason in _index_rows(archive, io.BytesIO(content)):
+                    if latest:
+                        yield archive, member, reason, content[start:start + size]
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _batched(packed(batches), ["archive", "member", "reason", "data"], "data")
+    members = archives.select("archive", "content").hint("rebalance", "archive").mapInPandas(pack, "archive STRING, member STRING, reason STRING, data BINARY")
     return _scan_packed(members.hint("rebalance", "archive", "member"))
 
 

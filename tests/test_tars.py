@@ -7,7 +7,9 @@ import bz2
 import io
 import os
 import tarfile
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,22 @@ def test_failed_read_stops_the_archive():
         archive_rows(Failing(tar_of((minute(0), bz2.compress(b"a" * 5000)), (minute(1), b""))))
 
 
+def unpacked_batches(*members: bytes) -> list[pd.DataFrame]:
+    """The batches in which one task hands over the rows of packed members."""
+    packed = pd.DataFrame([("a.tar", minute(i), None, data) for i, data in enumerate(members)],
+                          columns=["archive", "member", "reason", "data"])
+    return files._scan_packed(SimpleNamespace(mapInPandas=lambda unpack, schema: list(unpack(iter([packed])))))
+
+
+def test_small_members_share_a_batch(monkeypatch):
+    members = [bz2.compress(b"line %d\n" % i) for i in range(60)]
+    [batch] = unpacked_batches(*members)
+    assert list(batch.query("line_no > 0")["line"]) == [f"line {i}" for i in range(60)]
+    monkeypatch.setattr(files, "BATCH_BYTES", 100)
+    batches = unpacked_batches(*members)
+    assert len(batches) == 4 and pd.concat(batches, ignore_index=True).equals(batch)
+
+
 def test_every_archive_has_its_own_task(spark, tmp_path):
     for n in range(40):
         (tmp_path / f"{n:02d}.tar").write_bytes(b"")
