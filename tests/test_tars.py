@@ -103,6 +103,15 @@ def test_small_members_share_a_batch(monkeypatch):
     assert len(batches) == 4 and pd.concat(batches, ignore_index=True).equals(batch)
 
 
+def test_large_members_are_whole_or_damaged_too():
+    # A member beyond what is kept in memory, and a copy that was deliberately cut short.
+    text = b"".join(b"%d\n" % i for i in range(300_000))
+    assert len(text) > files.BLOCK_BYTES
+    packed = bz2.compress(text)
+    lines, damage = scan(tar_of((minute(0), packed), (minute(1), packed[:-4])))
+    assert lines == {minute(0): text.decode().splitlines()} and list(damage) == [minute(1)]
+
+
 def test_every_archive_has_its_own_task(spark, tmp_path):
     for n in range(40):
         (tmp_path / f"{n:02d}.tar").write_bytes(b"")
