@@ -33,8 +33,13 @@ WORDS_KEPT = 300_000
 BATCH_DOCUMENTS = 1000
 
 
-# A word of Latin letters, with the full stop or comma after it, and its letters' lower case.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# A word of Latin letters, and marks at the end of a word.
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+END_MARKS = re.compile(rb"([!-/:-@\[-`{-~]+) ")
+
+# The bytes of texts in Latin-1 that hold only ASCII characters and letters, and their lower case with spaces for line breaks.
+PLAIN_BYTES = bytes([10, *range(32, 127), *(c for c in range(0xC0, 0x100) if c not in b"\xd7\xf7")])
+LOWER_BYTES = bytes(32 if c == 10 else ord(chr(c).lower()) if c in PLAIN_BYTES else c for c in range(256))
 
 
 class RecentWords(dict):
@@ -58,10 +63,11 @@ class RecentWords(dict):
 
 
 class WordEncoder:
-    """Encodes texts with a lower-casing tokenizer that never joins words across spaces, each distinct word once.
+    """Encodes texts with a lower-casing tokenizer that keeps words, and the marks after them, apart: each distinct word once.
 
     Plain words go straight to the tokenizer's model, which saves three quarters
-    of the time; everything else takes its whole chain.
+    of the time; everything else takes its whole chain. Plain texts are put in
+    lower case, with a space before end marks, so that they hold fewer distinct words.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -69,26 +75,37 @@ class WordEncoder:
         self._model = self._tokenizer.model
         letters = {c: self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
         self._byte_letters = str.maketrans(letters)
-        self._marks = {mark: self._whole_chain(mark) for mark in ("", ".", ",")}
+        self._added = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._words = RecentWords(self._word)
-        probe = "Some words\nand, Élan  more."
+        probe = "Some words\nand, Élan (it's)...  'more'?! 4.5% x_ "
         if self.encode(probe) != self._whole_chain(probe):
-            raise ValueError("the tokenizer must lower-case, drop white space and keep words apart")
+            raise ValueError("the tokenizer must lower-case, drop white space and keep words and marks apart")
 
     def _whole_chain(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word)
-        if not plain:
+        if not PLAIN_WORD.fullmatch(word):
             return self._whole_chain(word)
-        letters, mark = plain.groups()
-        tokens = self._model.tokenize(letters.lower().translate(self._byte_letters))
-        return array("I", [token.id for token in tokens]).tobytes() + self._marks[mark]
+        tokens = self._model.tokenize(word.lower().translate(self._byte_letters))
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def _with_fewer_words(self, text: str) -> str:
+        """A text with the same ids; other than plain texts, and those with one of the tokenizer's added tokens, stay as they are."""
+        try:
+            packed = text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        if packed.translate(None, PLAIN_BYTES):
+            return text
+        lowered = packed.translate(LOWER_BYTES)
+        if any(token in lowered.decode("latin-1") for token in self._added):
+            return text
+        return END_MARKS.sub(rb" \1 ", lowered + b" ").decode("latin-1")
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self._words.__getitem__, self._with_fewer_words(text).replace("\n", " ").split(" ")))
 
 
 @contextmanager

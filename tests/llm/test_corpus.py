@@ -156,6 +156,22 @@ def test_token_files_round_trip(spark, documents, tmp_path):
         at += row.n_tokens
 
 
+def test_forms_of_a_word_are_encoded_once():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    before = set(encoder._words)
+    encoder.encode("Élan élan, ÉLAN. élan*** Élan\nélan?! ")
+    assert set(encoder._words) - before <= {"élan", ",", ".", "***", "?!", ""}
+    # Made-up texts of letters, marks, the tokenizer's control strings and characters beyond Latin-1.
+    parts = ["a", "É", "ß", "s", "'", "'s", ".", "...", "*", "<|endoftext|>", "<|EndOfText|>", "|>", " ", " ", "\n", "\t", "1", "½", "«", "–", "Σ", "\x01", "\xa0"]
+    draw = random.Random(4)
+    for text in ("".join(draw.choices(parts[:draw.choice((13, 23))], k=8)) for _ in range(3000)):
+        assert encoder.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes(), text
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(300, 16))
